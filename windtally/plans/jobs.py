@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windtally.operators import audits, windows
+from windtally.operators import audits, entries, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
 from windtally.session import use_utc
 from windtally.sources import tables
@@ -125,3 +125,55 @@ def delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def active_cities_per_hour_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Entries and approximate distinct cities per arrival hour."""
     return audits.active_cities_per_hour(_entries(spark, folder))
+
+
+def normalize_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed request bodies bound to typed entries by the gateway's rules."""
+    use_utc(spark)
+    return entries.normalize_entries(tables.entry_bodies(spark, folder))
+
+
+def normalize_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed request bodies the gateway cannot bind."""
+    use_utc(spark)
+    return entries.normalize_rejects(tables.entry_bodies(spark, folder))
+
+
+def decode_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records decoded by the processor's strict rules."""
+    use_utc(spark)
+    return entries.decode_entries(tables.topic_records(spark, folder))
+
+
+def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records the processor cannot decode."""
+    use_utc(spark)
+    return entries.decode_rejects(tables.topic_records(spark, folder))
+
+
+def encode_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entries as canonical JSON text."""
+    return entries.encode_entries(_entries(spark, folder))
+
+
+def topic_record_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed topic record's payload text and arrival."""
+    use_utc(spark)
+    return entries.record_arrivals(tables.topic_records(spark, folder))
+
+
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness of the landed topic per partition."""
+    use_utc(spark)
+    return entries.topic_offset_gaps(tables.read_table(spark, folder, "topic_records"))
+
+
+def binding_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic payloads the gateway's and the processor's rules bind differently."""
+    use_utc(spark)
+    return entries.binding_disagreements(tables.topic_records(spark, folder))
+
+
+def result_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfilled window totals as result endpoint bodies."""
+    return entries.result_payloads(windows.window_totals(_entries(spark, folder), DEFAULT_POLICY))
