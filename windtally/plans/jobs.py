@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windtally.operators import audits, entries, windows
+from windtally.operators import audits, entries, results, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
 from windtally.session import use_utc
 from windtally.sources import tables
@@ -177,3 +177,77 @@ def binding_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 def result_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Backfilled window totals as result endpoint bodies."""
     return entries.result_payloads(windows.window_totals(_entries(spark, folder), DEFAULT_POLICY))
+
+
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return tables.result_posts(spark, folder)
+
+
+def gateway_result_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest received result per city and window label."""
+    return results.latest_results(_posts(spark, folder))
+
+
+def result_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's time axis and how many city keys each time has."""
+    return results.result_times(_posts(spark, folder))
+
+
+def pivot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest results pivoted to one column per listed city, in time order."""
+    return results.pivot_report(results.latest_results(_posts(spark, folder))).orderBy("time")
+
+
+def dense_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result time crossed with every listed city."""
+    return results.dense_grid(results.latest_results(_posts(spark, folder)))
+
+
+def iso_time_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each result time's ISO-8601 UTC report label."""
+    return results.iso_time_labels(_posts(spark, folder))
+
+
+def gateway_report_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain-text report as numbered lines, header first."""
+    latest = results.latest_results(_posts(spark, folder))
+    return results.report_lines(results.pivot_report(latest))
+
+
+def stale_overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys where a stale revision overwrote a larger one."""
+    return results.stale_overwrite_audit(_posts(spark, folder))
+
+
+def repeated_result_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, posts that repeat their key's previous post unchanged."""
+    return results.repeated_result_posts(_posts(spark, folder))
+
+
+def misaligned_result_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts whose time is not a one-minute window label."""
+    return results.misaligned_result_times(_posts(spark, folder))
+
+
+def result_post_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key the sequence of distances received."""
+    return results.result_post_history(_posts(spark, folder))
+
+
+def result_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys where received results and recomputed totals disagree."""
+    latest = results.latest_results(_posts(spark, folder))
+    totals = windows.window_totals(tables.arrived_entries(spark, folder), DEFAULT_POLICY)
+    return results.result_reconciliation(latest, totals)
+
+
+def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-city report built straight from backfilled window totals."""
+    totals = windows.window_totals(_entries(spark, folder), DEFAULT_POLICY)
+    return results.pivot_report(totals).orderBy("time")
+
+
+def write_report_page(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the gateway's report page from the result posts as one text file."""
+    results.write_report(gateway_report_page(spark, folder), out_path)
