@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windtally.operators import audits, entries, results, windows
+from windtally.operators import audits, entries, results, revisions, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
 from windtally.session import use_utc
 from windtally.sources import tables
@@ -251,3 +251,33 @@ def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
 def write_report_page(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the gateway's report page from the result posts as one text file."""
     results.write_report(gateway_report_page(spark, folder), out_path)
+
+
+def backfill_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every early, on-time and late revision the live stream would publish."""
+    return revisions.window_revisions(_entries(spark, folder), DEFAULT_POLICY)
+
+
+def hourly_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions under the hourly policy."""
+    return revisions.window_revisions(_entries(spark, folder), HOURLY_POLICY)
+
+
+def early_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The speculative totals published before windows close."""
+    return revisions.revisions_of_timing(backfill_revisions(spark, folder), revisions.EARLY)
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected totals published after windows close."""
+    return revisions.revisions_of_timing(backfill_revisions(spark, folder), revisions.LATE)
+
+
+def revision_firing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city: revisions of each timing and the longest settle time."""
+    return revisions.firing_summary(backfill_revisions(spark, folder))
+
+
+def revisions_replace_not_add(spark: SparkSession, folder: str) -> DataFrame:
+    """The result table after applying every revision as a replacement."""
+    return revisions.apply_revisions(backfill_revisions(spark, folder))
