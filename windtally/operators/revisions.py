@@ -91,13 +91,22 @@ def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
     return F.aggregate(pairs, init, merge, finish)
 
 
-def window_revisions(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Every revision per city and window: ``city, time, pane_index, timing, fired_at, distance``."""
-    per_instant = (
+def instant_totals(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Counted distance per ``(city, window_end, arrival)``: the fold's input."""
+    return (
         counted_entries(entries.select("city", "time", "distance", "arrival"), policy)
         .groupBy("city", "window_end", "arrival")
         .agg(F.sum(F.col("distance").cast("bigint")).alias("total"))
     )
+
+
+def window_revisions(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every revision per city and window: ``city, time, pane_index, timing, fired_at, distance``."""
+    return fold_revisions(instant_totals(entries, policy), policy)
+
+
+def fold_revisions(per_instant: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Revisions from per-instant totals ``city, window_end, arrival, total``."""
     groups = per_instant.groupBy("city", "window_end").agg(
         F.sort_array(F.collect_list(F.struct("arrival", "total"))).alias("pairs")
     )
