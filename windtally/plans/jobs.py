@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windtally.operators import audits, entries, results, revisions, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
 from windtally.session import use_utc
+from windtally.sources.http import DEFAULT_RESULT_URL, post_results
 from windtally.sources import tables
 
 # Instant at which totals_as_of reconstructs what consumers saw (epoch ms).
@@ -281,3 +282,10 @@ def revision_firing_summary(spark: SparkSession, folder: str) -> DataFrame:
 def revisions_replace_not_add(spark: SparkSession, folder: str) -> DataFrame:
     """The result table after applying every revision as a replacement."""
     return revisions.apply_revisions(backfill_revisions(spark, folder))
+
+
+def http_result_delivery(spark: SparkSession, folder: str, url: str = DEFAULT_RESULT_URL) -> DataFrame:
+    """Decode the topic, rebuild every revision and POST each one to the result endpoint."""
+    use_utc(spark)
+    decoded = entries.decode_entries(tables.topic_records(spark, folder))
+    return post_results(revisions.window_revisions(decoded, DEFAULT_POLICY), url)
