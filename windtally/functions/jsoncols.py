@@ -112,6 +112,19 @@ def bind_entries(df: DataFrame, text: str, out: str, strict: bool, audit: bool =
     return reasoned.withColumn(out, bound).drop(f"{out}_v", f"{out}_f", f"{out}_r")
 
 
+def rows_where(df: DataFrame, keep: Column, *cols: Column) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, projected to ``cols``.
+
+    Written as a flat-map (explode of a zero- or one-element array) rather
+    than a filter: a filter on bound fields would be pushed below the binding
+    projections with the whole binding copied into the predicate, parsing
+    every text several times.  A generator is not pushed through, so each
+    text is parsed once.
+    """
+    picked = F.explode(F.when(keep, F.array(F.struct(*cols))).otherwise(F.array()))
+    return df.select(picked.alias("_row")).select("_row.*")
+
+
 def entry_json(city: str | Column, time: str | Column, distance: str | Column) -> Column:
     """Canonical entry text ``{"city":C,"time":T,"distance":D}``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.jsoncols import bind_entries, entry_json
+from windtally.functions.jsoncols import bind_entries, entry_json, rows_where
 from windtally.functions.timecols import timestamp_to_millis
 
 
@@ -22,15 +22,22 @@ def _bodies_bound(bodies: DataFrame) -> DataFrame:
 
 def normalize_entries(bodies: DataFrame) -> DataFrame:
     """Accepted bodies as ``body_id, city, time, distance`` under the gateway's rules."""
-    return _bodies_bound(bodies).where(F.col("b.reason").isNull()).select(
-        "body_id", "b.city", "b.time", "b.distance"
+    bound = _bodies_bound(bodies)
+    return rows_where(
+        bound, F.col("b.reason").isNull(), F.col("body_id"), F.col("b.city"), F.col("b.time"), F.col("b.distance")
     )
 
 
 def normalize_rejects(bodies: DataFrame) -> DataFrame:
     """Bodies the gateway cannot bind, kept as landed with the reason."""
-    return _bodies_bound(bodies).where(F.col("b.reason").isNotNull()).select(
-        "body_id", "received_at", "body", F.col("b.reason").alias("reason")
+    bound = _bodies_bound(bodies)
+    return rows_where(
+        bound,
+        F.col("b.reason").isNotNull(),
+        F.col("body_id"),
+        F.col("received_at"),
+        F.col("body"),
+        F.col("b.reason").alias("reason"),
     )
 
 
@@ -50,15 +57,22 @@ def _records_bound(records: DataFrame) -> DataFrame:
 
 def decode_entries(records: DataFrame) -> DataFrame:
     """Topic records decoded under the processor's strict rules, with arrival."""
-    return _records_bound(records).where(F.col("d.reason").isNull()).select(
-        "partition", "offset", "d.city", "d.time", "d.distance", "arrival"
+    bound = _records_bound(records)
+    return rows_where(
+        bound,
+        F.col("d.reason").isNull(),
+        *[F.col(c) for c in ("partition", "offset", "d.city", "d.time", "d.distance", "arrival")],
     )
 
 
 def decode_rejects(records: DataFrame) -> DataFrame:
     """Topic records the processor cannot decode, with position, text and reason."""
-    return _records_bound(records).where(F.col("d.reason").isNotNull()).select(
-        "partition", "offset", "value", "arrival", F.col("d.reason").alias("reason")
+    bound = _records_bound(records)
+    return rows_where(
+        bound,
+        F.col("d.reason").isNotNull(),
+        *[F.col(c) for c in ("partition", "offset", "value", "arrival")],
+        F.col("d.reason").alias("reason"),
     )
 
 
@@ -89,10 +103,12 @@ def binding_disagreements(records: DataFrame) -> DataFrame:
     processor_city = F.when(
         processor_ok, F.when(F.col("g.city_missing"), F.lit("")).otherwise(F.col("g.city"))
     )
-    return bound.where(gateway_ok & (F.col("g.unknown_key") | F.col("g.city_missing"))).select(
-        "partition",
-        "offset",
-        "value",
+    return rows_where(
+        bound,
+        gateway_ok & (F.col("g.unknown_key") | F.col("g.city_missing")),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("value"),
         gateway_ok.alias("gateway_accepts"),
         processor_ok.alias("processor_accepts"),
         F.col("g.city").alias("gateway_city"),
