@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windtally.functions.timecols import is_counted, with_window
 from windtally.operators.revisions import fold_revisions
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
-from windtally.streaming.sinks import start
+from windtally.streaming.sinks import DayBatchTable, start
 
 DAY_MS = 86_400_000
 
@@ -69,13 +69,18 @@ def _previous_clock(spark: SparkSession, tables: RevisionTables, batch_id: int)
 
 
 def _open_instants(spark: SparkSession, tables: RevisionTables, clock: int | None, policy: WindowPolicy,
-                   batch_id: int | None = None) -> DataFrame:
-    inst = spark.read.parquet(tables.instants)
+                   batch_id: int | None = None) -> DataFrame | None:
+    """Instants of windows still open at ``clock``, read from their day folders only."""
+    table = DayBatchTable(tables.instants)
+    first_open = None if clock is None else clock - policy.lateness_ms
+    days = table.days(spark, None if first_open is None else first_open // DAY_MS)
+    inst = table.read(spark, days)
+    if inst is None:
+        return None
     if batch_id is not None:
         inst = inst.where(F.col("batch_id") <= batch_id)
-    if clock is not None:
-        first_open = clock - policy.lateness_ms
-        inst = inst.where(F.col("day") >= F.lit(first_open // DAY_MS)).where(F.col("window_end") > F.lit(first_open))
+    if first_open is not None:
+        inst = inst.where(F.col("window_end") > F.lit(first_open))
     return inst.select("city", "window_end", "arrival", "total")
 
 
@@ -105,11 +110,12 @@ def start_revisions(
         instants = (
             batch.groupBy("city", "window_end", "arrival")
             .agg(F.sum(F.col("distance").cast("bigint")).alias("total"))
-            .withColumn("day", F.floor(F.col("window_end") / F.lit(DAY_MS)))
+            .persist()
         )
-        instants.write.mode("overwrite").partitionBy("day").parquet(f"{tables.instants}/batch_id={batch_id}")
+        DayBatchTable(tables.instants).write(instants, batch_id, F.floor(F.col("window_end") / F.lit(DAY_MS)))
         old = _previous_clock(spark, tables, batch_id)
-        latest = spark.read.parquet(f"{tables.instants}/batch_id={batch_id}").agg(F.max("arrival")).first()[0]
+        latest = instants.agg(F.max("arrival")).first()[0]
+        instants.unpersist()
         new = old
         if latest is not None:
             new = latest - max_disorder_ms if old is None else max(old, latest - max_disorder_ms)
@@ -118,7 +124,10 @@ def start_revisions(
         )
         if new is None:
             return
-        firings = fold_revisions(_open_instants(spark, tables, old, policy, batch_id), policy)
+        open_instants = _open_instants(spark, tables, old, policy, batch_id)
+        if open_instants is None:
+            return
+        firings = fold_revisions(open_instants, policy)
         _due(firings, old, new).write.mode("overwrite").parquet(f"{tables.firings}/batch_id={batch_id}")
 
     return start(counted, checkpoint, each_batch=each_batch, available_now=available_now)
@@ -128,8 +137,10 @@ def flush_revisions(spark: SparkSession, tables: RevisionTables, policy: WindowP
     """End a finite replay: emit every revision still pending after the last clock."""
     clocks = spark.read.parquet(tables.clocks)
     last = clocks.agg(F.max_by("clock", "batch_id")).first()[0]
-    firings = fold_revisions(_open_instants(spark, tables, last, policy), policy)
-    _due(firings, last, None).write.mode("overwrite").parquet(tables.flushed)
+    open_instants = _open_instants(spark, tables, last, policy)
+    if open_instants is None:
+        return
+    _due(fold_revisions(open_instants, policy), last, None).write.mode("overwrite").parquet(tables.flushed)
 
 
 def emitted_revisions(spark: SparkSession, tables: RevisionTables) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windtally.functions.timecols import arrival_class, is_counted, with_window
 from windtally.operators.results import latest_results, pivot_report, REPORT_CITIES
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
-from windtally.streaming.sinks import BatchTable, start
+from windtally.streaming.sinks import BatchTable, DayBatchTable, start
 
 DAY_MS = 86_400_000
 
@@ -66,9 +66,14 @@ def window_total_updates(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLI
     )
 
 
+def time_day(time: str = "time"):
+    """Day of a result time: the partition a total is stored under."""
+    return F.floor(F.col(time) / F.lit(DAY_MS))
+
+
 def start_window_totals(
     entries: DataFrame,
-    table: BatchTable,
+    table: DayBatchTable,
     checkpoint: str,
     policy: WindowPolicy = DEFAULT_POLICY,
     after_batch: Callable[[DataFrame, int], None] | None = None,
@@ -78,9 +83,13 @@ def start_window_totals(
     """Start the totals stage; ``after_batch`` sees each batch's changed totals."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        if after_batch is not None:
-            after_batch(table.read(batch.sparkSession).where(F.col("batch_id") == batch_id), batch_id)
+        batch = batch.persist()
+        try:
+            table.write(batch, batch_id, time_day())
+            if after_batch is not None:
+                after_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return start(
         window_total_updates(entries, policy, **bounds),
@@ -91,18 +100,33 @@ def start_window_totals(
     )
 
 
-def current_totals(spark: SparkSession, table: BatchTable) -> DataFrame:
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_results(rows, order="batch_id").select("city", "time", "distance")
+
+
+def current_totals(spark: SparkSession, table: DayBatchTable) -> DataFrame:
     """The result table: the latest total per ``(city, time)``."""
-    return latest_results(table.read(spark), order="batch_id").select("city", "time", "distance")
+    rows = table.read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "city string, time bigint, distance bigint")
+    return _latest(rows)
 
 
-def report_refresher(totals: BatchTable, report: BatchTable, cities=REPORT_CITIES):
-    """An ``after_batch`` hook that re-pivots only the report rows whose times changed."""
+def report_refresher(totals: DayBatchTable, report: BatchTable, cities=REPORT_CITIES):
+    """An ``after_batch`` hook that re-pivots only the report rows whose times changed.
+
+    Only the day folders of the changed times are read, so a refresh costs
+    what the batch touched, not the table's history.
+    """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         times = changed.select("time").distinct()
-        current = current_totals(spark, totals).join(times, "time", "left_semi")
+        days = sorted(r.day for r in times.select(time_day().alias("day")).distinct().collect())
+        rows = totals.read(spark, days)
+        if rows is None:
+            return
+        current = _latest(rows.join(times, "time", "left_semi"))
         report.write(pivot_report(current, cities), batch_id)
 
     return refresh
