@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,12 +61,10 @@ class RevisionTables:
 
 
 def _previous_clock(spark: SparkSession, tables: RevisionTables, batch_id: int) -> int | None:
-    try:
-        clocks = spark.read.parquet(tables.clocks)
-    except Exception:  # no batch has finished yet
+    """The clock written by the previous micro-batch; every batch writes one."""
+    if batch_id == 0:
         return None
-    row = clocks.where(F.col("batch_id") < batch_id).agg(F.max_by("clock", "batch_id")).first()
-    return None if row is None else row[0]
+    return spark.read.parquet(f"{tables.clocks}/batch_id={batch_id - 1}").first()["clock"]
 
 
 def _open_instants(spark: SparkSession, tables: RevisionTables, clock: int | None, policy: WindowPolicy,
@@ -149,6 +148,6 @@ def emitted_revisions(spark: SparkSession, tables: RevisionTables) -> DataFrame:
     emitted = spark.read.parquet(tables.firings).select(*cols)
     try:
         flushed = spark.read.parquet(tables.flushed).select(*cols)
-    except Exception:  # the replay has not been flushed
+    except AnalysisException:  # the replay has not been flushed
         return emitted
     return emitted.unionByName(flushed)
