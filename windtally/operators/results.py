@@ -169,19 +169,34 @@ def result_post_history(posts: DataFrame, order: str = "post_id") -> DataFrame:
 
 
 def result_reconciliation(latest: DataFrame, totals: DataFrame) -> DataFrame:
-    """Keys where the received result and the recomputed total differ or one is missing."""
-    r = latest.select(F.col("city").alias("r_city"), F.col("time").alias("r_time"), F.col("distance").alias("received"))
-    t = totals.select(F.col("city").alias("t_city"), F.col("time").alias("t_time"), F.col("distance").alias("recomputed"))
-    joined = r.join(
-        t, F.col("r_city").eqNullSafe(F.col("t_city")) & (F.col("r_time") == F.col("t_time")), "full"
+    """Keys where the received result and the recomputed total differ or one is missing.
+
+    A full outer match on ``(city, time)`` written as a union of both sides
+    followed by one aggregation: grouping treats a null city as an ordinary
+    key (no null-safe join rewrite), and the aggregation reuses the
+    partitioning both inputs already have instead of shuffling twice more.
+    """
+    none = F.lit(None).cast("bigint")
+    sides = latest.select(
+        "city", "time", F.col("distance").alias("received"), none.alias("recomputed"),
+        F.lit(True).alias("has_received"), F.lit(False).alias("has_recomputed"),
+    ).unionByName(
+        totals.select(
+            "city", "time", none.alias("received"), F.col("distance").alias("recomputed"),
+            F.lit(False).alias("has_received"), F.lit(True).alias("has_recomputed"),
+        )
+    )
+    matched = sides.groupBy("city", "time").agg(
+        F.max("received").alias("received"),
+        F.max("recomputed").alias("recomputed"),
+        F.max("has_received").alias("has_received"),
+        F.max("has_recomputed").alias("has_recomputed"),
     )
-    present_r = F.col("r_time").isNotNull()
-    present_t = F.col("t_time").isNotNull()
-    return joined.where(
-        ~present_r | ~present_t | (F.col("received") != F.col("recomputed"))
+    return matched.where(
+        ~F.col("has_received") | ~F.col("has_recomputed") | (F.col("received") != F.col("recomputed"))
     ).select(
-        F.when(present_r, F.col("r_city")).otherwise(F.col("t_city")).alias("city"),
-        F.coalesce("r_time", "t_time").alias("time"),
+        "city",
+        "time",
         "received",
         "recomputed",
         (F.col("recomputed") - F.col("received")).alias("delta"),
