@@ -3,8 +3,8 @@
     python -m windtally JOB TABLES_DIR OUTPUT [--format parquet|csv|json] [--master local[8]]
     python -m windtally --list
 
-``TABLES_DIR`` holds the stored tables; the result is written to ``OUTPUT``
-(replacing it).  ``gateway_report_page`` can also be written as the plain
+``TABLES_DIR`` holds the stored tables; the result is written to ``OUTPUT``,
+which must not exist yet.  ``gateway_report_page`` can also be written as the plain
 text report with ``--format text``.
 """
 
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--format text writes the report page only")
         write_report(result, args.output)
     else:
-        result.write.mode("overwrite").format(args.format).save(args.output)
+        result.write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

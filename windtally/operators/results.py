@@ -116,9 +116,10 @@ def write_report(lines: DataFrame, path: str) -> None:
 
     The report has one line per result time, so its size follows the time
     span covered, not the data volume; a range sort keeps the order and the
-    final single partition only concatenates the sorted ranges.
+    final single partition only concatenates the sorted ranges.  ``path``
+    must not exist yet: an existing report is never replaced.
     """
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy("line_no").select("line").coalesce(1).write.text(path)
 
 
 def stale_overwrite_audit(posts: DataFrame, order: str = "post_id") -> DataFrame:

@@ -250,7 +250,7 @@ def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_report_page(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Write the gateway's report page from the result posts as one text file."""
+    """Write the gateway's report page from the result posts as one text file at a new path."""
     results.write_report(gateway_report_page(spark, folder), out_path)
 
 
