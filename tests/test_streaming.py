@@ -15,7 +15,7 @@ from windtally.plans import jobs
 from windtally.sources import tables
 from windtally.streaming import decode, ingest, totals, upsert
 from windtally.streaming import revisions as stream_revisions
-from windtally.streaming.sinks import BatchTable, DayBatchTable, run_until_caught_up
+from windtally.streaming.sinks import BatchTable, SlicedBatchTable, run_until_caught_up
 
 
 def land(source: str, folder: str, order: str, parts: int, extra: pa.Table | None = None) -> list[str]:
@@ -75,7 +75,7 @@ TEN_DAYS_MS = 10 * 86_400_000
 
 def test_totals_stage_equals_backfill_across_batches_and_restart(spark, small, topic_files, scratch):
     out = _decode_in_two_runs(spark, topic_files, scratch)
-    table = DayBatchTable(f"{scratch}/totals")
+    table = SlicedBatchTable(f"{scratch}/totals")
     cp = f"{scratch}/cp/totals"
     for _ in range(2):
         run_until_caught_up(
@@ -99,7 +99,7 @@ def _entry_stream(spark, landing):
 
 
 def test_totals_stage_frees_state_without_losing_entries(spark, small, entry_files, scratch):
-    landing, table, cp = f"{scratch}/entries", DayBatchTable(f"{scratch}/totals"), f"{scratch}/cp/totals"
+    landing, table, cp = f"{scratch}/entries", SlicedBatchTable(f"{scratch}/totals"), f"{scratch}/cp/totals"
     for upto in (5, 12):
         stage_files(entry_files, landing, upto)
         run_until_caught_up(

@@ -7,10 +7,10 @@ whose latest arrival is ``A`` every entry that arrived before
 ``C`` is final.  Each micro-batch therefore
 
 1. appends its pre-summed ``(city, window_end, arrival)`` totals to the
-   instant table, partitioned by day of window end;
+   instant table, sliced by hour of window end;
 2. advances the clock from the previous batch's ``C_old`` to ``C_new``;
 3. re-runs the revision fold over windows still open at ``C_old``
-   (``window_end + lateness > C_old``, read with partition pruning) and emits
+   (``window_end + lateness > C_old``, reading only their slices) and emits
    the revisions with ``C_old < fired_at <= C_new``.
 
 The fold is the same one the backfill uses, so stream and backfill agree by
@@ -32,16 +32,17 @@ from pyspark.sql.streaming import StreamingQuery
 from windtally.functions.timecols import is_counted, with_window
 from windtally.operators.revisions import fold_revisions
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
-from windtally.streaming.sinks import DayBatchTable, start
+from windtally.streaming.sinks import HOUR_MS, SlicedBatchTable, start
 
 DAY_MS = 86_400_000
 
 
 @dataclass(frozen=True)
 class RevisionTables:
-    """Folders of the revisions stage."""
+    """Folders of the revisions stage; instants are stored in slices of ``slice_ms`` of window end."""
 
     root: str
+    slice_ms: int = HOUR_MS
 
     @property
     def instants(self) -> str:
@@ -69,11 +70,11 @@ def _previous_clock(spark: SparkSession, tables: RevisionTables, batch_id: int)
 
 def _open_instants(spark: SparkSession, tables: RevisionTables, clock: int | None, policy: WindowPolicy,
                    batch_id: int | None = None) -> DataFrame | None:
-    """Instants of windows still open at ``clock``, read from their day folders only."""
-    table = DayBatchTable(tables.instants)
+    """Instants of windows still open at ``clock``, read from their slices only."""
+    table = SlicedBatchTable(tables.instants, tables.slice_ms)
     first_open = None if clock is None else clock - policy.lateness_ms
-    days = table.days(spark, None if first_open is None else first_open // DAY_MS)
-    inst = table.read(spark, days)
+    slices = table.slices(spark, None if first_open is None else first_open // table.slice_ms)
+    inst = table.read(spark, slices)
     if inst is None:
         return None
     if batch_id is not None:
@@ -111,7 +112,7 @@ def start_revisions(
             .agg(F.sum(F.col("distance").cast("bigint")).alias("total"))
             .persist()
         )
-        DayBatchTable(tables.instants).write(instants, batch_id, F.floor(F.col("window_end") / F.lit(DAY_MS)))
+        SlicedBatchTable(tables.instants, tables.slice_ms).write(instants, batch_id, "window_end", "city", "arrival")
         old = _previous_clock(spark, tables, batch_id)
         latest = instants.agg(F.max("arrival")).first()[0]
         instants.unpersist()

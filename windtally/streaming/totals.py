@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windtally.functions.timecols import arrival_class, is_counted, with_window
 from windtally.operators.results import latest_results, pivot_report, REPORT_CITIES
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
-from windtally.streaming.sinks import BatchTable, DayBatchTable, start
+from windtally.streaming.sinks import BatchTable, SlicedBatchTable, start
 
 DAY_MS = 86_400_000
 
@@ -66,14 +66,9 @@ def window_total_updates(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLI
     )
 
 
-def time_day(time: str = "time"):
-    """Day of a result time: the partition a total is stored under."""
-    return F.floor(F.col(time) / F.lit(DAY_MS))
-
-
 def start_window_totals(
     entries: DataFrame,
-    table: DayBatchTable,
+    table: SlicedBatchTable,
     checkpoint: str,
     policy: WindowPolicy = DEFAULT_POLICY,
     after_batch: Callable[[DataFrame, int], None] | None = None,
@@ -85,7 +80,7 @@ def start_window_totals(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            table.write(batch, batch_id, time_day())
+            table.write(batch, batch_id, "time", "city")
             if after_batch is not None:
                 after_batch(batch, batch_id)
         finally:
@@ -104,7 +99,7 @@ def _latest(rows: DataFrame) -> DataFrame:
     return latest_results(rows, order="batch_id").select("city", "time", "distance")
 
 
-def current_totals(spark: SparkSession, table: DayBatchTable) -> DataFrame:
+def current_totals(spark: SparkSession, table: SlicedBatchTable) -> DataFrame:
     """The result table: the latest total per ``(city, time)``."""
     rows = table.read(spark)
     if rows is None:
@@ -112,18 +107,18 @@ def current_totals(spark: SparkSession, table: DayBatchTable) -> DataFrame:
     return _latest(rows)
 
 
-def report_refresher(totals: DayBatchTable, report: BatchTable, cities=REPORT_CITIES):
+def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT_CITIES):
     """An ``after_batch`` hook that re-pivots only the report rows whose times changed.
 
-    Only the day folders of the changed times are read, so a refresh costs
-    what the batch touched, not the table's history.
+    Only the slices of the changed times are read, so a refresh costs what
+    the batch touched, not the table's history.
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         times = changed.select("time").distinct()
-        days = sorted(r.day for r in times.select(time_day().alias("day")).distinct().collect())
-        rows = totals.read(spark, days)
+        touched = times.select(totals.slice_of(F.col("time")).alias("slice")).distinct().collect()
+        rows = totals.read(spark, sorted(r.slice for r in touched))
         if rows is None:
             return
         current = _latest(rows.join(times, "time", "left_semi"))
