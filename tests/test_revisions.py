@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import EXPECTED_REVISIONS, entries_df, ms
 from tests.helpers import assert_matches_sql
-from windtally.operators import revisions, windows
+from windtally.operators import revisions
 from windtally.plans import jobs
 from windtally.policy import WindowPolicy
 
