@@ -90,6 +90,8 @@ def test_lateness_sweep_grows_with_lateness(spark, small):
         (jobs.on_time_totals, windows.ON_TIME_TOTALS_SQL),
         (jobs.arrival_class_counts, windows.ARRIVAL_CLASS_COUNTS_SQL),
         (jobs.lateness_sweep, windows.LATENESS_SWEEP_SQL),
+        (jobs.late_arrival_profile, windows.LATE_ARRIVAL_PROFILE_SQL),
+        (jobs.daily_city_totals, windows.DAILY_CITY_TOTALS_SQL),
     ],
 )
 def test_window_jobs_match_reference_sql(spark, small, job, sql):
@@ -114,3 +116,10 @@ def test_classes_partition_every_entry(spark, small):
     counts = jobs.arrival_class_counts(spark, small)
     total = counts.agg(F.sum(F.col("on_time") + F.col("late") + F.col("dropped"))).first()[0]
     assert total == classes.count()
+
+
+def test_late_profile_counts_every_late_entry(spark, odd):
+    profile = jobs.late_arrival_profile(spark, odd)
+    late = jobs.arrival_classes(spark, odd).where(F.col("class") == "late").count()
+    assert profile.agg(F.sum("entries")).first()[0] == late
+    assert profile.where((F.col("late_by_s") < 0) | (F.col("late_by_s") >= 180)).count() == 0

@@ -201,6 +201,35 @@ def lateness_sweep(
     )
 
 
+def late_arrival_profile(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, bucket_ms: int = 10_000) -> DataFrame:
+    """Late entries per city by how long after their window's end they arrived.
+
+    ``late_by_s`` is the start, in seconds, of a ``bucket_ms`` bucket of
+    ``arrival - window_end``; the profile shows how long corrections keep
+    coming after the on-time total, to tune the late-correction delay.
+    """
+    late_by = F.col("arrival") - F.col("window_end")
+    bucket = F.lit(bucket_ms).cast("bigint")
+    return (
+        with_window(entries.select("city", "time", "distance", "arrival"), policy)
+        .where((late_by >= 0) & (late_by < F.lit(policy.lateness_ms).cast("bigint")))
+        .groupBy("city", ((late_by - F.pmod(late_by, bucket)) / 1000).cast("bigint").alias("late_by_s"))
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.sum(F.col("distance").cast("bigint")).alias("distance"),
+        )
+    )
+
+
+def daily_city_totals(totals: DataFrame, day_ms: int = 86_400_000) -> DataFrame:
+    """Per city and UTC day of the window label: windows with a total, and their summed distance."""
+    day = F.col("time") - F.pmod(F.col("time"), F.lit(day_ms).cast("bigint"))
+    return totals.groupBy("city", day.alias("day_start")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("distance").alias("distance"),
+    )
+
+
 # Reference SQL (DuckDB) over a table named arrived_entries.  DuckDB keeps the
 # sign in %, so the floor to the window grid is written ((t % D) + D) % D.
 WINDOW_TOTALS_SQL = """
@@ -294,3 +323,17 @@ SELECT CAST(l.lateness_ms AS BIGINT) AS lateness_ms,
        (count(*) FILTER (WHERE arrival < e + l.lateness_ms)) / count(*) AS admitted_share
 FROM w, l GROUP BY l.lateness_ms
 """
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH w AS (SELECT *, arrival - (time - ((time % 60000) + 60000) % 60000 + 60000) AS late_by FROM arrived_entries)
+SELECT city, (late_by - late_by % 10000) // 1000 AS late_by_s, count(*) AS entries,
+       CAST(sum(distance) AS BIGINT) AS distance
+FROM w WHERE late_by >= 0 AND late_by < 180000 GROUP BY ALL
+"""
+
+DAILY_CITY_TOTALS_SQL = """
+WITH t AS (""" + WINDOW_TOTALS_SQL + """)
+SELECT city, time - ((time % 86400000) + 86400000) % 86400000 AS day_start, count(*) AS windows,
+       CAST(sum(distance) AS BIGINT) AS distance
+FROM t GROUP BY ALL
+"""

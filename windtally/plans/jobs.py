@@ -88,6 +88,16 @@ def lateness_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return windows.lateness_sweep(_entries(spark, folder))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Late entries per city in 10-second buckets of how late they arrived."""
+    return windows.late_arrival_profile(_entries(spark, folder), DEFAULT_POLICY)
+
+
+def daily_city_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and day: windows with a total and their summed distance."""
+    return windows.daily_city_totals(windows.window_totals(_entries(spark, folder), DEFAULT_POLICY))
+
+
 def event_time_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Event and arrival instants of each stored entry."""
     return audits.event_time_assignment(_entries(spark, folder))
