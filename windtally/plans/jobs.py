@@ -64,7 +64,7 @@ def window_totals_int32(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Window totals as they stood at ``AS_OF_MS``."""
+    """Window totals from what had arrived by a fixed past instant, and whether each was settled."""
     return windows.totals_as_of(_entries(spark, folder), AS_OF_MS, DEFAULT_POLICY)
 
 
