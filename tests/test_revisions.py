@@ -87,7 +87,7 @@ def _brute_force(data, policy):
     return sorted(out, key=str)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=rows)
 def test_fold_matches_brute_force_simulation(spark, data):
     policy = WindowPolicy(window_ms=60_000, lateness_ms=180_000, early_ms=12_000, late_ms=54_000)
