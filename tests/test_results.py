@@ -115,3 +115,9 @@ def test_result_jobs_match_reference_sql(spark, odd, job, sql):
 def test_pivot_report_is_in_time_order(spark, small):
     times = [r.time for r in jobs.pivot_report(spark, small).collect()]
     assert times == sorted(times)
+
+
+def test_iso_label_of_an_instant_beyond_year_9999_is_null(spark):
+    df = spark.createDataFrame([(253402300800000,), (59999,)], "time bigint")
+    got = {r.time: r.label for r in results.iso_time_labels(df).collect()}
+    assert got == {253402300800000: None, 59999: "1970-01-01T00:00:59.999Z"}

@@ -74,10 +74,11 @@ def iso_label(ms: str | Column) -> Column:
 
     Three fraction digits when the milliseconds are not zero, no fraction for a
     whole second, and no seconds either for a whole minute.  Needs the session
-    time zone to be UTC (see :func:`windtally.session.use_utc`).
+    time zone to be UTC (see :func:`windtally.session.use_utc`).  Instants
+    outside the years 1 to 9999 get a null label instead of failing the job.
     """
     m = _col(ms)
-    ts = F.timestamp_millis(m)
+    ts = millis_to_timestamp(m)
     return (
         F.when(F.pmod(m, F.lit(1000)) != 0, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
         .when(F.pmod(m, F.lit(60000)) != 0, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
