@@ -82,7 +82,10 @@ def bind_entries(df: DataFrame, text: str, out: str, strict: bool, audit: bool =
             ).alias("unknown_key"),
         ),
     )
-    f = lambda name: F.col(f"{out}_f.{name}")
+
+    def f(name: str) -> Column:
+        return F.col(f"{out}_f.{name}")
+
     reason = (
         F.when(F.col(text).isNull(), F.lit(REASON_NULL))
         .when(v.isNull(), F.lit(REASON_NOT_JSON))
