@@ -181,3 +181,33 @@ def test_registered_streaming_jobs_equal_batch_jobs(spark, small):
         streams.stream_window_revisions(spark, small),
         revisions.window_revisions(jobs.decode_entries(spark, small)),
     )
+
+
+def test_registered_monitoring_streams_equal_batch_jobs(spark, small):
+    from pyspark.sql import functions as F
+
+    from windtally.functions.timecols import arrival_class, with_window
+    from windtally.plans import streams
+
+    decoded = with_window(jobs.decode_entries(spark, small), windows.DEFAULT_POLICY)
+    dropped = decoded.where(F.col("arrival") >= F.col("window_end") + 180_000).select(
+        "partition", "offset", "city", "time", "distance", "arrival", "label"
+    )
+    assert_same_rows(streams.stream_dropped_quarantine(spark, small), dropped)
+    hourly = (
+        decoded.withColumn("class", arrival_class("arrival", "window_end", 180_000))
+        .groupBy(F.date_trunc("hour", F.timestamp_millis("arrival")).alias("hour"), "class")
+        .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.col("distance").cast("bigint")).alias("distance"))
+    )
+    assert_same_rows(streams.stream_late_monitor(spark, small), hourly)
+
+
+def test_end_to_end_report_equals_the_batch_chain(spark, small):
+    from pyspark.sql import functions as F
+
+    from windtally.plans import streams
+
+    received = tables.entry_bodies(spark, small).select("body_id", F.unix_millis("received_at").alias("arrival"))
+    entries_with_arrival = jobs.normalize_entries(spark, small).join(received, "body_id")
+    expected = results.pivot_report(windows.window_totals(entries_with_arrival))
+    assert_same_rows(streams.end_to_end_report(spark, small), expected)
