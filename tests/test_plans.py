@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_window_totals_is_one_shuffle_with_partial_aggregation(spark, small):
-    df = jobs.backfill_window_totals(spark, small)
+    df = jobs.window_totals(spark, small)
     text = _plan(df)
     assert text.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in text
@@ -18,7 +18,7 @@ def test_window_totals_is_one_shuffle_with_partial_aggregation(spark, small):
 
 
 def test_scans_read_only_the_columns_they_need(spark, small):
-    text = _plan(jobs.backfill_window_totals(spark, small))
+    text = _plan(jobs.window_totals(spark, small))
     assert "ReadSchema: struct<city:string,time:bigint,distance:int,arrival:bigint>" in text
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windtally.operators import audits, entries, results, revisions, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
-from windtally.session import use_utc
+from windtally.session import run_folder, use_utc
+from windtally.sources.result_table import ResultTable
 from windtally.sources.http import DEFAULT_RESULT_URL, post_results
 from windtally.sources import tables
 
@@ -43,11 +44,23 @@ def dropped_entries(spark: SparkSession, folder: str) -> DataFrame:
     return windows.dropped_entries(_entries(spark, folder), DEFAULT_POLICY)
 
 
-def backfill_window_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Total distance per city and one-minute window, by the stream's lateness rule."""
+def window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total distance per city and one-minute window, by the stream's lateness rule (not stored)."""
     return windows.window_totals(_entries(spark, folder), DEFAULT_POLICY)
 
 
+def backfill_into(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Backfill one-minute window totals into the result table at ``table_path``, replacing their days."""
+    table = ResultTable(table_path)
+    table.replace_all(window_totals(spark, folder))
+    return table.read(spark)
+
+
+def backfill_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill one-minute window totals into a new result table and return the table."""
+    return backfill_into(spark, folder, run_folder(spark, "backfill_window_totals"))
+
+
 def hourly_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Window totals under the hourly policy."""
     return windows.window_totals(_entries(spark, folder), HOURLY_POLICY)
