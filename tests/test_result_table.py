@@ -37,3 +37,16 @@ def test_empty_backfill_leaves_the_table_readable(spark, scratch):
     assert table.read(spark).count() == 0
     table.replace_all(spark.createDataFrame([], SCHEMA))
     assert table.read(spark).count() == 0
+
+
+def test_upserted_posts_replay_without_change(spark, small, scratch):
+    from windtally.operators import results
+    from windtally.sources import tables
+
+    expected = results.latest_results(tables.result_posts(spark, small))
+    first = jobs.upsert_posts_into(spark, small, f"{scratch}/posts", batch_id=0)
+    assert_same_rows(first, expected)
+    replayed = jobs.upsert_posts_into(spark, small, f"{scratch}/posts", batch_id=0)
+    assert_same_rows(replayed, expected)
+    again = jobs.upsert_posts_into(spark, small, f"{scratch}/posts", batch_id=1)
+    assert_same_rows(again, expected)

@@ -15,6 +15,8 @@ from windtally.operators import audits, entries, results, revisions, windows
 from windtally.policy import DEFAULT_POLICY, HOURLY_POLICY
 from windtally.session import run_folder, use_utc
 from windtally.sources.result_table import ResultTable
+from windtally.streaming.sinks import BatchTable
+from windtally.streaming.upsert import apply_posts, current_results
 from windtally.sources.http import DEFAULT_RESULT_URL, post_results
 from windtally.sources import tables
 
@@ -208,9 +210,16 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return tables.result_posts(spark, folder)
 
 
+def upsert_posts_into(spark: SparkSession, folder: str, table_path: str, batch_id: int = 0) -> DataFrame:
+    """Apply the stored result posts as one batch to the keyed result table at ``table_path``."""
+    table = BatchTable(table_path)
+    apply_posts(_posts(spark, folder), table, batch_id)
+    return current_results(spark, table)
+
+
 def gateway_result_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest received result per city and window label."""
-    return results.latest_results(_posts(spark, folder))
+    """The latest received result per city and window label, kept in a new keyed result table."""
+    return upsert_posts_into(spark, folder, run_folder(spark, "gateway_result_upsert"))
 
 
 def result_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,16 @@ def post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return read_landed_stream(spark, path, RESULT_POSTS, max_files_per_trigger)
 
 
+def apply_posts(posts: DataFrame, table: BatchTable, batch_id: int, order: str = "post_id") -> None:
+    """Merge one batch of posts into the table: its last post per key, in the batch's own folder."""
+    table.write(latest_results(posts, order), batch_id)
+
+
 def start_result_upsert(
     posts: DataFrame, table: BatchTable, checkpoint: str, order: str = "post_id", available_now: bool = True
 ) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(latest_results(batch, order), batch_id)
+        apply_posts(batch, table, batch_id, order)
 
     return start(posts, checkpoint, each_batch=each_batch, available_now=available_now)
 
