@@ -2,8 +2,8 @@
 
 Counted entries (arrival before the window's lateness limit) are summed in
 Spark's state store keyed by ``(city, label)``; every micro-batch upserts the
-changed totals into a :class:`BatchTable`, which resolves the latest total
-per key.  Because each emitted total is the full sum so far, replaying or
+changed totals into a :class:`SlicedBatchTable`, which resolves the latest
+total per key.  Because each emitted total is the full sum so far, replaying or
 re-splitting the input never double counts.
 
 State is freed by an event-time watermark on the window's lateness limit,
