@@ -54,3 +54,13 @@ def test_streamed_revisions_are_posted_once_per_row(spark, scratch):
     )
     got = sorted((r.city, r.distance, r.delivered) for r in outcomes.read(spark).collect())
     assert got == [("Down", 3, False), ("Lodz", 10, True), ("Lodz", 17, True), ("Lodz", 25, True)]
+
+
+def test_unreachable_endpoint_is_given_up_after_a_few_attempts(spark):
+    from windtally.sources.http import http_transport
+
+    # Port 9 on the loopback address: nothing listens there, so each connection is refused.
+    post = http_transport("http://127.0.0.1:9/result", timeout_s=1.0, max_failures_in_a_row=2)
+    outcomes = [post("{}") for _ in range(4)]
+    assert all(status is None for status, _ in outcomes)
+    assert not outcomes[1][1].startswith("not attempted") and outcomes[2][1].startswith("not attempted")
