@@ -211,3 +211,18 @@ def test_end_to_end_report_equals_the_batch_chain(spark, small):
     entries_with_arrival = jobs.normalize_entries(spark, small).join(received, "body_id")
     expected = results.pivot_report(windows.window_totals(entries_with_arrival))
     assert_same_rows(streams.end_to_end_report(spark, small), expected)
+
+
+def test_registered_streams_resume_without_double_counting(spark, small, scratch):
+    from windtally.plans import streams
+
+    root = f"{scratch}/run"
+    first = sorted(map(tuple, streams.stream_window_totals(spark, small, run_root=root).collect()), key=str)
+    again = sorted(map(tuple, streams.stream_window_totals(spark, small, run_root=root).collect()), key=str)
+    assert first == again
+    root = f"{scratch}/revisions-run"
+    first = sorted(map(tuple, streams.stream_window_revisions(spark, small, run_root=root).collect()), key=str)
+    again = sorted(map(tuple, streams.stream_window_revisions(spark, small, run_root=root).collect()), key=str)
+    assert first == again
+    root = f"{scratch}/e2e-run"
+    assert_same_rows(streams.end_to_end_report(spark, small, run_root=root), streams.end_to_end_report(spark, small, run_root=root))

@@ -135,20 +135,29 @@ def start_revisions(
 
 def flush_revisions(spark: SparkSession, tables: RevisionTables, policy: WindowPolicy = DEFAULT_POLICY) -> None:
     """End a finite replay: emit every revision still pending after the last clock."""
-    clocks = spark.read.parquet(tables.clocks)
-    last = clocks.agg(F.max_by("clock", "batch_id")).first()[0]
+    last = _last_clock(spark, tables)
     open_instants = _open_instants(spark, tables, last, policy)
     if open_instants is None:
         return
     _due(fold_revisions(open_instants, policy), last, None).write.mode("overwrite").parquet(tables.flushed)
 
 
+def _last_clock(spark: SparkSession, tables: RevisionTables) -> int | None:
+    return spark.read.parquet(tables.clocks).agg(F.max_by("clock", "batch_id")).first()[0]
+
+
 def emitted_revisions(spark: SparkSession, tables: RevisionTables) -> DataFrame:
-    """Every revision emitted so far, flushed ones included."""
+    """Every revision emitted so far, flushed ones included.
+
+    A flush covers the revisions after the clock at the time it ran; if the
+    stage has since resumed and moved its clock on, the batches have emitted
+    the revisions up to the new clock themselves and the flush only counts
+    beyond it.
+    """
     cols = ["city", "time", "pane_index", "timing", "fired_at", "distance"]
     emitted = spark.read.parquet(tables.firings).select(*cols)
     try:
         flushed = spark.read.parquet(tables.flushed).select(*cols)
     except AnalysisException:  # the replay has not been flushed
         return emitted
-    return emitted.unionByName(flushed)
+    return emitted.unionByName(_due(flushed, _last_clock(spark, tables), None))
