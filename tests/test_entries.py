@@ -13,6 +13,7 @@ from windtally.plans import jobs
 REJECT = "reject"
 
 # text, lenient binding, strict binding; tuples are (city, time, distance).
+# The texts, broken and odd ones included, are made up for the test.
 CASES = [
     ('{"city":"Lodz","time":1000,"distance":7}', ("Lodz", 1000, 7), ("Lodz", 1000, 7)),
     ('{"time":1000,"distance":7}', (None, 1000, 7), ("", 1000, 7)),

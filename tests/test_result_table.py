@@ -12,6 +12,7 @@ SCHEMA = "city string, time bigint, distance bigint"
 
 
 def test_newer_write_replaces_only_the_days_it_covers(spark, scratch):
+    # Made-up totals: two writes covering overlapping days.
     table = ResultTable(f"{scratch}/results")
     first = spark.createDataFrame(
         [("A", 59_999, 5), ("B", 59_999, 7), ("A", DAY_MS + 59_999, 9), (None, 2 * DAY_MS + 59_999, 1)], SCHEMA

@@ -47,7 +47,7 @@ def stage_files(paths: list[str], landing: str, upto: int) -> None:
 @pytest.fixture()
 def topic_files(small, scratch):
     source = tables.table_path(small, "topic_records")
-    # Records landed a second time in a later file: copies of the first 40 records.
+    # Made up for the test: the first 40 records landed a second time in a later file.
     copies = pq.read_table(source).slice(0, 40)
     return land(source, f"{scratch}/topic-files", "timestamp", 4, copies)
 
@@ -130,7 +130,7 @@ def test_revisions_stage_equals_backfill_fold_across_restart(spark, small, entry
 
 def test_result_upsert_stage_is_replay_safe(spark, small, scratch):
     source = tables.table_path(small, "result_posts")
-    # The first posts landed again in the last file, as a sender's retry would.
+    # Made up for the test: the first posts landed again in the last file, as a sender's retry would.
     again = pq.read_table(source).slice(0, 25)
     files = land(source, f"{scratch}/post-files", "post_id", 3, again)
     landing, table, cp = f"{scratch}/posts", BatchTable(f"{scratch}/results"), f"{scratch}/cp/results"
@@ -143,7 +143,7 @@ def test_result_upsert_stage_is_replay_safe(spark, small, scratch):
 
 def test_ingest_stage_counts_each_request_once(spark, small, scratch):
     source = tables.table_path(small, "entry_bodies")
-    # Requests landed twice: the first 30 bodies again in the last file.
+    # Made up for the test: the first 30 bodies landed again in the last file.
     again = pq.read_table(source).slice(0, 30)
     files = land(source, f"{scratch}/body-files", "received_at", 3, again)
     landing, out, cp = f"{scratch}/bodies", f"{scratch}/ingested", f"{scratch}/cp/ingest"
