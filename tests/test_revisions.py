@@ -124,3 +124,24 @@ def test_on_time_totals_equal_on_time_revisions(spark, small):
 def test_revisions_use_one_pass_without_python(spark, small):
     plan = jobs.backfill_revisions(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_latency_profile_of_hand_derived_firings(spark):
+    got = {r.timing: (r.revisions, r.opened, r.min_latency_ms, r.avg_latency_ms, r.max_latency_ms)
+           for r in revisions.latency_profile(entries_df(spark)).collect()}
+    # Early panes fire 12 s after their first entry; the one on-time pane still pending at the end was
+    # opened at 55 s and fires at 60 s; the four other on-time revisions only close their windows.
+    # Late panes fire 54 s after their first entry, or at the lateness limit 1 ms after it.
+    assert got == {
+        "EARLY": (6, 6, 12000, 12000.0, 12000),
+        "ON_TIME": (5, 1, 5000, 5000.0, 5000),
+        "LATE": (3, 3, 1, (54000 + 1 + 54000) / 3, 54000),
+    }
+
+
+def test_opened_firings_never_fire_before_their_opening_entry(spark, small):
+    from pyspark.sql import functions as F
+
+    revs = revisions.fold_revisions_with_openers(revisions.instant_totals(jobs._entries(spark, small)))
+    assert revs.where(F.col("opened_at").isNotNull() & (F.col("fired_at") <= F.col("opened_at"))).count() == 0
+    assert revs.where(F.col("opened_at").isNull() & (F.col("timing") != "ON_TIME")).count() == 0

@@ -35,11 +35,12 @@ EARLY = "EARLY"
 ON_TIME = "ON_TIME"
 LATE = "LATE"
 
-_FIRING = "struct<fired_at:bigint,distance:bigint>"
+_FIRING = "struct<fired_at:bigint,distance:bigint,opened_at:bigint>"
 
 
-def _firing(at: Column, total: Column) -> Column:
-    return F.array(F.struct(at.alias("fired_at"), total.alias("distance")))
+def _firing(at: Column, total: Column, opened: Column) -> Column:
+    """One firing: its instant, the total it reports and the arrival that opened its pane (if any)."""
+    return F.array(F.struct(at.alias("fired_at"), total.alias("distance"), opened.cast("bigint").alias("opened_at")))
 
 
 def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
@@ -51,6 +52,7 @@ def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
 
     init = F.struct(
         none.alias("pending"),
+        none.alias("opened"),
         F.lit(0).cast("bigint").alias("run"),
         F.lit(False).alias("had_on_time"),
         F.lit(False).alias("on_time_done"),
@@ -62,16 +64,17 @@ def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
         pending, run = acc["pending"], acc["run"]
         # A pending firing that is due before this arrival reports the run so far.
         due = pending.isNotNull() & (a >= pending)
-        fired = F.when(due, F.concat(acc["fired"], _firing(pending, run))).otherwise(acc["fired"])
+        fired = F.when(due, F.concat(acc["fired"], _firing(pending, run, acc["opened"]))).otherwise(acc["fired"])
         on_time_done = acc["on_time_done"] | (due & (pending == end))
         # The first arrival at or after the window end closes it: publish on time.
         close = (a >= end) & acc["had_on_time"] & ~on_time_done
-        fired = F.when(close, F.concat(fired, _firing(end, run))).otherwise(fired)
+        fired = F.when(close, F.concat(fired, _firing(end, run, none))).otherwise(fired)
         on_time_done = on_time_done | close
         still_pending = F.when(due, none).otherwise(pending)
-        opened = F.when(a < end, F.least(a + early, end)).otherwise(F.least(a + late, limit))
+        scheduled = F.when(a < end, F.least(a + early, end)).otherwise(F.least(a + late, limit))
         return F.struct(
-            F.coalesce(still_pending, opened).alias("pending"),
+            F.coalesce(still_pending, scheduled).alias("pending"),
+            F.when(still_pending.isNull(), a).otherwise(acc["opened"]).alias("opened"),
             (run + x["total"]).alias("run"),
             (acc["had_on_time"] | (a < end)).alias("had_on_time"),
             on_time_done.alias("on_time_done"),
@@ -81,11 +84,11 @@ def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
     def finish(acc: Column) -> Column:
         pending, run = acc["pending"], acc["run"]
         fired = F.when(
-            pending.isNotNull(), F.concat(acc["fired"], _firing(pending, run))
+            pending.isNotNull(), F.concat(acc["fired"], _firing(pending, run, acc["opened"]))
         ).otherwise(acc["fired"])
         on_time_done = acc["on_time_done"] | (pending.isNotNull() & (pending == end))
         return F.when(
-            acc["had_on_time"] & ~on_time_done, F.concat(fired, _firing(end, run))
+            acc["had_on_time"] & ~on_time_done, F.concat(fired, _firing(end, run, none))
         ).otherwise(fired)
 
     return F.aggregate(pairs, init, merge, finish)
@@ -107,6 +110,15 @@ def window_revisions(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY)
 
 def fold_revisions(per_instant: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Revisions from per-instant totals ``city, window_end, arrival, total``."""
+    return fold_revisions_with_openers(per_instant, policy).drop("opened_at")
+
+
+def fold_revisions_with_openers(per_instant: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Revisions plus ``opened_at``: the arrival of the entry that opened each firing's pane.
+
+    ``opened_at`` is null for an on-time revision published because the
+    window closed while no pane was pending.
+    """
     groups = per_instant.groupBy("city", "window_end").agg(
         F.sort_array(F.collect_list(F.struct("arrival", "total"))).alias("pairs")
     )
@@ -124,6 +136,25 @@ def fold_revisions(per_instant: DataFrame, policy: WindowPolicy = DEFAULT_POLICY
         F.when(fired_at < end, F.lit(EARLY)).when(fired_at == end, F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("timing"),
         fired_at.alias("fired_at"),
         F.col("f.distance").alias("distance"),
+        F.col("f.opened_at").alias("opened_at"),
+    )
+
+
+def latency_profile(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per timing: revisions, those opened by an entry, and how long after that entry they fired.
+
+    The latency of a revision is ``fired_at`` minus the arrival of the entry
+    that opened its pane; an on-time revision published only because the
+    window closed has no opening entry and no latency.
+    """
+    revs = fold_revisions_with_openers(instant_totals(entries, policy), policy)
+    latency = F.col("fired_at") - F.col("opened_at")
+    return revs.groupBy("timing").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count("opened_at").alias("opened"),
+        F.min(latency).alias("min_latency_ms"),
+        F.avg(latency).alias("avg_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
     )
 
 

@@ -306,6 +306,11 @@ def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.revisions_of_timing(backfill_revisions(spark, folder), revisions.LATE)
 
 
+def revision_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per timing: revisions and how long after their pane's opening entry they fire."""
+    return revisions.latency_profile(_entries(spark, folder), DEFAULT_POLICY)
+
+
 def revision_firing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per city: revisions of each timing and the longest settle time."""
     return revisions.firing_summary(backfill_revisions(spark, folder))
