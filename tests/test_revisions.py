@@ -108,6 +108,7 @@ def test_fold_matches_brute_force_simulation(spark, data):
         (jobs.late_corrections, revisions.LATE_CORRECTIONS_SQL),
         (jobs.revision_firing_summary, revisions.REVISION_FIRING_SUMMARY_SQL),
         (jobs.revisions_replace_not_add, revisions.REVISIONS_REPLACE_NOT_ADD_SQL),
+        (jobs.revision_latency_profile, revisions.REVISION_LATENCY_PROFILE_SQL),
     ],
 )
 def test_revision_jobs_match_reference_sql(spark, small, job, sql):

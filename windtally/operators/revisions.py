@@ -242,3 +242,36 @@ REVISIONS_REPLACE_NOT_ADD_SQL = """
 WITH r AS (""" + BACKFILL_REVISIONS_SQL + """)
 SELECT city, time, arg_max(distance, fired_at) AS distance, count(*) AS revisions FROM r GROUP BY city, time
 """
+
+
+def latency_profile_sql(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int) -> str:
+    """Reference SQL (DuckDB) of the latency profile, from the same recursive chain of pane openers."""
+    d, lt, e, f = window_ms, lateness_ms, max(early_ms, 1), max(late_ms, 1)
+    return f"""
+WITH RECURSIVE w AS (
+    SELECT city, time - ((time % {d}) + {d}) % {d} + {d} AS e, arrival, distance FROM arrived_entries),
+g AS (SELECT city, e, arrival, sum(distance) AS s FROM w WHERE arrival < e + {lt} GROUP BY ALL),
+chain(city, e, o) AS (
+    SELECT city, e, min(arrival) FROM g GROUP BY city, e
+    UNION ALL
+    SELECT c.city, c.e, min(g.arrival)
+    FROM chain c JOIN g ON g.city IS NOT DISTINCT FROM c.city AND g.e = c.e
+     AND g.arrival >= CASE WHEN c.o < c.e THEN least(c.o + {e}, c.e) ELSE least(c.o + {f}, c.e + {lt}) END
+    GROUP BY c.city, c.e),
+opened AS (
+    SELECT city, e, o, CASE WHEN o < e THEN least(o + {e}, e) ELSE least(o + {f}, e + {lt}) END AS f FROM chain),
+closes AS (
+    SELECT city, e, e AS f, CAST(NULL AS BIGINT) AS o FROM g GROUP BY city, e HAVING min(arrival) < e),
+fires AS (
+    SELECT city, e, f, o FROM opened
+    UNION ALL
+    SELECT c.city, c.e, c.f, c.o FROM closes c
+    WHERE NOT EXISTS (SELECT 1 FROM opened p WHERE p.city IS NOT DISTINCT FROM c.city AND p.e = c.e AND p.f = c.e))
+SELECT CASE WHEN f < e THEN 'EARLY' WHEN f = e THEN 'ON_TIME' ELSE 'LATE' END AS timing,
+       count(*) AS revisions, count(o) AS opened, min(f - o) AS min_latency_ms,
+       avg(f - o) AS avg_latency_ms, max(f - o) AS max_latency_ms
+FROM fires GROUP BY 1
+"""
+
+
+REVISION_LATENCY_PROFILE_SQL = latency_profile_sql(60_000, 180_000, 12_000, 54_000)
