@@ -23,9 +23,8 @@ def spark():
     }
     session = build_session("local[4]", app_name="windtally-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="windtally-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="windtally-tests-"))
     yield session
     session.stop()
 

@@ -29,3 +29,13 @@ def test_command_line_lists_every_job():
     found = available_jobs()
     assert "backfill_window_totals" in found and "stream_window_totals" in found
     assert "http_result_delivery" in found
+
+
+def test_checkpoint_root_falls_back_to_the_context_checkpoint_folder(spark, monkeypatch):
+    from windtally.session import checkpoint_root, run_folder
+
+    real_get = spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda key, default=None: None if key == "spark.checkpoint.dir" else real_get(key, default))
+    root = checkpoint_root(spark)
+    assert root and root == checkpoint_root(spark)
+    assert run_folder(spark, "job").startswith(f"{root}/windtally/job/")

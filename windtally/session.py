@@ -17,19 +17,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
     Stream checkpoints, result tables and lineage cuts live under it so that
-    they survive the loss of any executor.  A local session without the
-    setting gets a fresh temporary folder; a cluster session must name one.
+    they survive the loss of any executor.  Without the setting, the
+    session's checkpoint folder (``SparkContext.setCheckpointDir``) is used;
+    a local session with neither gets a fresh temporary folder, and a cluster
+    session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-    root = tempfile.mkdtemp(prefix="windtally-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="windtally-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
