@@ -89,11 +89,13 @@ def found_terms(text: bytes, automaton: Automaton) -> tuple[list[tuple[int, int]
     return hits, words
 
 
-def fit(labelled: DataFrame) -> Scorer:
-    """A scorer from documents (text, toxic); at most about SAMPLE_DOCS of them, by hash of the text."""
-    labelled = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    share = min(1.0, SAMPLE_DOCS / max(1, labelled.count()))
-    sample = stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)), "toxicity")
+def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
+    """A scorer from ``labels`` (doc_id, toxic); at most about SAMPLE_DOCS of them, by hash of the doc_id."""
+    labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, SAMPLE_DOCS / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    sample = stored(docs.join(F.broadcast(chosen), "doc_id").select(text, "toxic"), "toxicity")  # bounded by SAMPLE_DOCS
     toxic, total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
 
     own_words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
@@ -147,8 +149,8 @@ def in_training_folds() -> Column:
 
 def fit_on_tables(spark: SparkSession, tables_dir: str) -> Scorer:
     """A scorer from the stored labels, held-out documents left aside."""
-    labels = table(spark, tables_dir, "labels").where(in_training_folds()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit(labels.join(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id"))
+    labels = table(spark, tables_dir, "labels").where(in_training_folds())
+    return fit(table(spark, tables_dir, "documents"), labels)
 
 
 def without_toxic(docs: DataFrame, scorer: Scorer) -> DataFrame:
