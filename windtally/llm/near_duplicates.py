@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     ).cast("int").alias("blocks"))
     members = near.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks").distinct()
     hold = StructType.fromDDL("shingles binary")
-    whole = docs.select("doc_id", "text").join(members, "doc_id")
+    whole = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")  # members grow with the documents
     whole = annotate(whole, ["doc_id", "component", "blocks"], hold, lambda texts: [[shingles(t).tobytes() for t in texts]])
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     pairs = whole.select(
