@@ -16,21 +16,21 @@ def ms(seconds: float) -> int:
 # seq, city, time (s), arrival (s), distance: each row probes one boundary of
 # the window, lateness and firing rules with the default one-minute policy.
 ENTRY_ROWS = [
-    (1, "Lodz", 1, 1, 10),
-    (2, "Lodz", 6, 6, 7),
-    (3, "Warszawa", 8, 8, 50),
-    (4, "Lodz", 13, 13, 3),
-    (5, "Lodz", 20, 20, 1),
-    (6, "Lodz", 55, 55, 4),
-    (7, "Lodz", 60, 60, 100),
-    (8, "Lodz", 59.999, 60, 1),
-    (9, "Lodz", 25, 100, 60),
+    (1, "Nelk", 1, 1, 10),
+    (2, "Nelk", 6, 6, 7),
+    (3, "Varnholt", 8, 8, 50),
+    (4, "Nelk", 13, 13, 3),
+    (5, "Nelk", 20, 20, 1),
+    (6, "Nelk", 55, 55, 4),
+    (7, "Nelk", 60, 60, 100),
+    (8, "Nelk", 59.999, 60, 1),
+    (9, "Nelk", 25, 100, 60),
     (10, "Poznan", 30, 130, 55),
-    (11, "Krakow", 135, 135, 3),
-    (12, "Lodz", 39, 239.999, 7),
-    (13, "Lodz", 40, 240, 100),
-    (14, "Warszawa", 250, 250, 4),
-    (15, "Warszawa", 250, 250, 4),
+    (11, "Kestra", 135, 135, 3),
+    (12, "Nelk", 39, 239.999, 7),
+    (13, "Nelk", 40, 240, 100),
+    (14, "Varnholt", 250, 250, 4),
+    (15, "Varnholt", 250, 250, 4),
 ]
 
 ENTRY_CLASSES = {
@@ -40,27 +40,27 @@ ENTRY_CLASSES = {
 
 # city, window label (s), pane_index, timing, fired_at (s), distance
 EXPECTED_REVISIONS = [
-    ("Lodz", 59.999, 0, "EARLY", 13, 17),
-    ("Lodz", 59.999, 1, "EARLY", 25, 21),
-    ("Lodz", 59.999, 2, "ON_TIME", 60, 25),
-    ("Lodz", 59.999, 3, "LATE", 114, 86),
-    ("Lodz", 59.999, 4, "LATE", 240, 93),
-    ("Warszawa", 59.999, 0, "EARLY", 20, 50),
-    ("Warszawa", 59.999, 1, "ON_TIME", 60, 50),
+    ("Nelk", 59.999, 0, "EARLY", 13, 17),
+    ("Nelk", 59.999, 1, "EARLY", 25, 21),
+    ("Nelk", 59.999, 2, "ON_TIME", 60, 25),
+    ("Nelk", 59.999, 3, "LATE", 114, 86),
+    ("Nelk", 59.999, 4, "LATE", 240, 93),
+    ("Varnholt", 59.999, 0, "EARLY", 20, 50),
+    ("Varnholt", 59.999, 1, "ON_TIME", 60, 50),
     ("Poznan", 59.999, 0, "LATE", 184, 55),
-    ("Lodz", 119.999, 0, "EARLY", 72, 100),
-    ("Lodz", 119.999, 1, "ON_TIME", 120, 100),
-    ("Krakow", 179.999, 0, "EARLY", 147, 3),
-    ("Krakow", 179.999, 1, "ON_TIME", 180, 3),
-    ("Warszawa", 299.999, 0, "EARLY", 262, 8),
-    ("Warszawa", 299.999, 1, "ON_TIME", 300, 8),
+    ("Nelk", 119.999, 0, "EARLY", 72, 100),
+    ("Nelk", 119.999, 1, "ON_TIME", 120, 100),
+    ("Kestra", 179.999, 0, "EARLY", 147, 3),
+    ("Kestra", 179.999, 1, "ON_TIME", 180, 3),
+    ("Varnholt", 299.999, 0, "EARLY", 262, 8),
+    ("Varnholt", 299.999, 1, "ON_TIME", 300, 8),
 ]
 
-REPORT_CITIES = ("Lodz", "Warszawa", "Poznan")
+REPORT_CITIES = ("Nelk", "Varnholt", "Poznan")
 
 # The report of the revisions above, as the gateway renders it.
 EXPECTED_REPORT_PAGE = [
-    "Czas                                      Lodz        Warszawa          Poznan",
+    "Czas                                      Nelk        Varnholt          Poznan",
     "2024-01-01T00:00:59.999Z                    93              50              55",
     "2024-01-01T00:01:59.999Z                   100               0               0",
     "2024-01-01T00:02:59.999Z                     0               0               0",

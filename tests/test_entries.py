@@ -15,29 +15,34 @@ REJECT = "reject"
 # text, lenient binding, strict binding; tuples are (city, time, distance).
 # The texts, broken and odd ones included, are made up for the test.
 CASES = [
-    ('{"city":"Lodz","time":1000,"distance":7}', ("Lodz", 1000, 7), ("Lodz", 1000, 7)),
+    ('{"city":"Nelk","time":1000,"distance":7}', ("Nelk", 1000, 7), ("Nelk", 1000, 7)),
     ('{"time":1000,"distance":7}', (None, 1000, 7), ("", 1000, 7)),
     ('{"city":null,"time":1000,"distance":7}', (None, 1000, 7), (None, 1000, 7)),
-    ('{"city":"Lodz"}', ("Lodz", 0, 0), ("Lodz", 0, 0)),
+    ('{"city":"Nelk"}', ("Nelk", 0, 0), ("Nelk", 0, 0)),
     ("{}", (None, 0, 0), ("", 0, 0)),
-    ('{"city":"Lodz","time":1000,"distance":null}', ("Lodz", 1000, 0), ("Lodz", 1000, 0)),
-    ('{"city":"Lodz","time":1000,"distance":7,"x":1}', ("Lodz", 1000, 7), REJECT),
-    ('{"city":"Lodz","time":"1000","distance":"7"}', ("Lodz", 1000, 7), ("Lodz", 1000, 7)),
-    ('{"city":"Lodz","time":1000,"distance":7.9}', ("Lodz", 1000, 7), ("Lodz", 1000, 7)),
-    ('{"city":"Lodz","time":1000,"distance":-7.9}', ("Lodz", 1000, -7), ("Lodz", 1000, -7)),
-    ('{"city":"Lodz","time":1000,"distance":"abc"}', REJECT, REJECT),
-    ('{"city":"Lodz","time":1000,"distance":true}', REJECT, REJECT),
-    ('{"city":"Lodz","time":1000,"distance":3000000000}', REJECT, REJECT),
-    ('{"city":"Lodz","time":99999999999999999999,"distance":1}', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":null}', ("Nelk", 1000, 0), ("Nelk", 1000, 0)),
+    ('{"city":"Nelk","time":1000,"distance":7,"x":1}', ("Nelk", 1000, 7), REJECT),
+    ('{"city":"Nelk","time":"1000","distance":"7"}', ("Nelk", 1000, 7), ("Nelk", 1000, 7)),
+    ('{"city":"Nelk","time":1000,"distance":7.9}', ("Nelk", 1000, 7), ("Nelk", 1000, 7)),
+    ('{"city":"Nelk","time":1000,"distance":-7.9}', ("Nelk", 1000, -7), ("Nelk", 1000, -7)),
+    ('{"city":"Nelk","time":1000,"distance":"abc"}', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":true}', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":3000000000}', REJECT, REJECT),
+    ('{"city":"Nelk","time":99999999999999999999,"distance":1}', REJECT, REJECT),
     ('{"city":{"a":1},"time":1000,"distance":7}', REJECT, REJECT),
     ('{"city":5,"time":1000,"distance":7}', REJECT, REJECT),
-    ('[{"city":"Lodz","time":1000,"distance":7}]', REJECT, REJECT),
-    ('{"city":"Lodz",', REJECT, REJECT),
+    ('[{"city":"Nelk","time":1000,"distance":7}]', REJECT, REJECT),
+    ('{"city":"Nelk",', REJECT, REJECT),
     ("", REJECT, REJECT),
     ("null", REJECT, REJECT),
     (None, REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":7} garbage', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":7}{"city":"Nelk"}', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":7},{"city":"Nelk"}', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":7}]', REJECT, REJECT),
+    ('{"city":"Nelk","time":1000,"distance":"7\\n"}', REJECT, REJECT),
     ('{"city":"A","city":"B","time":1000,"distance":7}', REJECT, REJECT),
-    (' \t{"city":"Lodz","time":1e3,"distance":7}\n', ("Lodz", 1000, 7), ("Lodz", 1000, 7)),
+    (' \t{"city":"Nelk","time":1e3,"distance":7}\n', ("Nelk", 1000, 7), ("Nelk", 1000, 7)),
     ('{"distance":2,"city":"\\u0141\\u00f3d\\u017a","time":"-5"}', ("Łódź", -5, 2), ("Łódź", -5, 2)),
 ]
 

@@ -25,17 +25,17 @@ def refusing_transport(url):
 
 def test_every_row_is_posted_once_with_its_outcome(spark):
     rows = spark.createDataFrame(
-        [("Lodz", 59999, 10), ("Down", 59999, 3), (None, 119999, 2147483648)],
+        [("Nelk", 59999, 10), ("Down", 59999, 3), (None, 119999, 2147483648)],
         "city string, time bigint, distance bigint",
     ).repartition(2)
     out = {r.city: r for r in post_results(rows, "http://example.invalid/result", recording_transport).collect()}
-    assert out["Lodz"].delivered and out["Lodz"].status == 200 and out["Lodz"].error is None
+    assert out["Nelk"].delivered and out["Nelk"].status == 200 and out["Nelk"].error is None
     assert not out["Down"].delivered and out["Down"].error == "HTTP 503"
     assert out[None].body == '{"city":null,"time":119999,"distance":2147483648}'
 
 
 def test_io_errors_become_rows_not_job_failures(spark):
-    rows = spark.createDataFrame([("Lodz", 59999, 10)], "city string, time bigint, distance bigint")
+    rows = spark.createDataFrame([("Nelk", 59999, 10)], "city string, time bigint, distance bigint")
     r = post_results(rows, "http://example.invalid/result", refusing_transport).first()
     assert not r.delivered and r.status is None and "refused" in r.error
 
@@ -45,7 +45,7 @@ def test_streamed_revisions_are_posted_once_per_row(spark, scratch):
     from windtally.streaming.sinks import BatchTable, run_until_caught_up
 
     folder = f"{scratch}/revisions"
-    rows = [("Lodz", 59999, d) for d in (10, 17, 25)] + [("Down", 119999, 3)]
+    rows = [("Nelk", 59999, d) for d in (10, 17, 25)] + [("Down", 119999, 3)]
     spark.createDataFrame(rows, "city string, time bigint, distance bigint").write.parquet(folder)
     stream = spark.readStream.schema("city string, time bigint, distance bigint").parquet(folder)
     outcomes = BatchTable(f"{scratch}/outcomes")
@@ -53,14 +53,24 @@ def test_streamed_revisions_are_posted_once_per_row(spark, scratch):
         start_result_delivery(stream, outcomes, f"{scratch}/cp", "http://example.invalid/result", recording_transport)
     )
     got = sorted((r.city, r.distance, r.delivered) for r in outcomes.read(spark).collect())
-    assert got == [("Down", 3, False), ("Lodz", 10, True), ("Lodz", 17, True), ("Lodz", 25, True)]
+    assert got == [("Down", 3, False), ("Nelk", 10, True), ("Nelk", 17, True), ("Nelk", 25, True)]
 
 
-def test_unreachable_endpoint_is_given_up_after_a_few_attempts(spark):
-    from windtally.sources.http import http_transport
+def recovering_transport(url):
+    """The first five posts of each task fail to connect, later ones get through."""
+    posts = []
 
-    # Port 9 on the loopback address: nothing listens there, so each connection is refused.
-    post = http_transport("http://127.0.0.1:9/result", timeout_s=1.0, max_failures_in_a_row=2)
-    outcomes = [post("{}") for _ in range(4)]
-    assert all(status is None for status, _ in outcomes)
-    assert not outcomes[1][1].startswith("not attempted") and outcomes[2][1].startswith("not attempted")
+    def post(body):
+        posts.append(body)
+        return (None, "refused") if len(posts) <= 5 else (200, None)
+
+    return post
+
+
+def test_job_posts_every_revision_once(spark, small):
+    from windtally.plans import jobs
+
+    told = jobs.http_result_delivery(spark, small, transport=recovering_transport)
+    counts = [told.count(), told.where("delivered or error = 'refused'").count()]
+    assert counts == [counts[0]] * 2 and told.where("delivered").count() > 0
+    assert told.inputFiles()  # stored outcomes: reading them again posts nothing

@@ -11,12 +11,12 @@ from windtally.plans import jobs
 
 # post_id, city, time, distance: receipt order of made-up result posts.
 POSTS = [
-    (1, "Lodz", 59999, 10),
-    (2, "Lodz", 59999, 17),
+    (1, "Nelk", 59999, 10),
+    (2, "Nelk", 59999, 17),
     (3, "Poznan", 179999, 4),
-    (4, "Lodz", 59999, 13),
-    (5, "Krakow", 239999, 9),
-    (6, "Warszawa", 59999, 50),
+    (4, "Nelk", 59999, 13),
+    (5, "Kestra", 239999, 9),
+    (6, "Varnholt", 59999, 50),
     (7, None, 299999, 1),
 ]
 
@@ -27,7 +27,7 @@ def _posts(spark):
 
 def test_last_write_wins_even_when_smaller(spark):
     latest = {(r.city, r.time): r.distance for r in results.latest_results(_posts(spark)).collect()}
-    assert latest[("Lodz", 59999)] == 13
+    assert latest[("Nelk", 59999)] == 13
 
 
 def test_pivot_keeps_times_of_unlisted_cities_as_zero_rows(spark):

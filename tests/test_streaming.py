@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from windtally.operators import results, revisions, windows
@@ -67,19 +68,13 @@ def test_decode_stage_equals_batch_decode_across_restart(spark, small, topic_fil
     assert_same_rows(decode.decode_quarantine(spark, out).drop("reason"), jobs.decode_rejects(spark, small).drop("reason"))
 
 
-# Each landed topic file spans about five days of arrivals, and the decode
-# stage spreads a batch over several part files, so replays of its output
-# are out of arrival order by up to that much.
-TEN_DAYS_MS = 10 * 86_400_000
-
-
 def test_totals_stage_equals_backfill_across_batches_and_restart(spark, small, topic_files, scratch):
     out = _decode_in_two_runs(spark, topic_files, scratch)
     table = SlicedBatchTable(f"{scratch}/totals")
     cp = f"{scratch}/cp/totals"
     for _ in range(2):
         run_until_caught_up(
-            totals.start_window_totals(decode.entry_stream(spark, out, 2), table, cp, max_disorder_ms=TEN_DAYS_MS)
+            totals.start_window_totals(decode.entry_stream(spark, out, 2), table, cp)
         )
     expected = windows.window_totals(jobs.decode_entries(spark, small))
     assert_same_rows(totals.current_totals(spark, table), expected)
@@ -98,13 +93,13 @@ def _entry_stream(spark, landing):
     return read_landed_stream(spark, f"{landing}/*.parquet", tables.ARRIVED_ENTRIES, 1)
 
 
-def test_totals_stage_frees_state_without_losing_entries(spark, small, entry_files, scratch):
+def test_totals_stage_equals_backfill_across_restart(spark, small, entry_files, scratch):
     landing, table, cp = f"{scratch}/entries", SlicedBatchTable(f"{scratch}/totals"), f"{scratch}/cp/totals"
     for upto in (5, 12):
         stage_files(entry_files, landing, upto)
         run_until_caught_up(
             totals.start_window_totals(
-                _entry_stream(spark, landing), table, cp, max_disorder_ms=60_000, max_future_ms=3_600_000
+                _entry_stream(spark, landing), table, cp
             )
         )
     assert_same_rows(totals.current_totals(spark, table), jobs.backfill_window_totals(spark, small))
@@ -117,9 +112,12 @@ def test_revisions_stage_equals_backfill_fold_across_restart(spark, small, entry
     for upto in (5, 12):
         stage_files(entry_files, landing, upto)
         run_until_caught_up(
-            stream_revisions.start_revisions(_entry_stream(spark, landing), stage, cp, max_disorder_ms=0)
+            stream_revisions.start_revisions(_entry_stream(spark, landing), stage, cp)
         )
     emitted_before_flush = stream_revisions.emitted_revisions(spark, stage).count()
+    clock = spark.read.parquet(tables.table_path(small, "arrived_entries")).agg({"arrival": "max"}).first()[0]
+    due = jobs.backfill_revisions(spark, small).where(f"fired_at <= {clock}")
+    assert_same_rows(stream_revisions.emitted_revisions(spark, stage), due)
     stream_revisions.flush_revisions(spark, stage)
     got = stream_revisions.emitted_revisions(spark, stage)
     expected = jobs.backfill_revisions(spark, small)
@@ -226,3 +224,55 @@ def test_registered_streams_resume_without_double_counting(spark, small, scratch
     assert first == again
     root = f"{scratch}/e2e-run"
     assert_same_rows(streams.end_to_end_report(spark, small, run_root=root), streams.end_to_end_report(spark, small, run_root=root))
+
+
+def test_newest_files_first_lose_nothing(spark, small, scratch):
+    """Four topic files land newest first, a copy of the first records last, with a restart in between."""
+    source = tables.table_path(small, "topic_records")
+    files = land(source, f"{scratch}/files", "timestamp", 4)[::-1]
+    # Made up for the test: records landed again long after newer ones, and one entry dated two days ahead.
+    table = pq.read_table(source)
+    ahead = table.slice(0, 1).set_column(table.schema.get_field_index("value"), "value", pa.array(
+        [b'{"city":"Ahead","time":%d,"distance":5}' % (pc.max(table["timestamp"]).as_py().timestamp() * 1000 + 172_800_000)]
+    )).set_column(table.schema.get_field_index("offset"), "offset", pa.array([10**9]))
+    pq.write_table(pa.concat_tables([table.slice(0, 40), ahead.cast(table.schema)]), f"{scratch}/files/part-999.parquet")
+    landing, root = f"{scratch}/in/topic_records.parquet", f"{scratch}/run"
+    from windtally.plans import streams
+
+    for seen in (files[:2], [*files, f"{scratch}/files/part-999.parquet"]):
+        stage_files(seen, landing, len(seen))
+        fired = streams.stream_window_revisions(spark, f"{scratch}/in", run_root=f"{root}-revisions")
+        summed = streams.stream_window_totals(spark, f"{scratch}/in", run_root=f"{root}-totals")
+    decoded = jobs.decode_entries(spark, f"{scratch}/in")
+    assert decoded.where("city = 'Ahead'").count() == 1
+    assert_same_rows(streams.stream_entry_decode(spark, f"{scratch}/in"), decoded)
+    assert_same_rows(summed, windows.window_totals(decoded))
+    assert_same_rows(fired, revisions.window_revisions(decoded))
+
+
+def test_extreme_times_and_empty_topics(spark, scratch):
+    from windtally.plans import streams
+
+    # Made up for the test: the largest and smallest times that fit 64 bits, and an ordinary one.
+    values = ['{"city":"A","time":%d,"distance":1}' % t for t in (2**63 - 1, -(2**63), 1_717_200_000_000)]
+    rows = [(None, v.encode(), "entries", 0, i, 1_717_200_000, 0) for i, v in enumerate(values)]
+    columns = "key binary, value binary, topic string, partition int, offset bigint, ts bigint, timestampType int"
+    records = spark.createDataFrame(rows, columns).withColumn("timestamp", F.timestamp_seconds("ts")).drop("ts")
+    records.write.parquet(f"{scratch}/some/topic_records.parquet")
+    records.where("false").write.parquet(f"{scratch}/none/topic_records.parquet")
+    jobs_of_topic = (
+        streams.stream_entry_decode, streams.stream_window_totals, streams.stream_window_revisions, streams.stream_report,
+        streams.stream_late_monitor, streams.stream_dropped_quarantine,
+    )
+    assert [job(spark, f"{scratch}/none").count() for job in jobs_of_topic] == [0] * 6
+    assert [job(spark, f"{scratch}/some").count() for job in jobs_of_topic] == [3, 1, 2, 1, 2, 2]
+
+
+def test_streamed_revisions_are_all_posted(spark, small):
+    from tests.test_http import recording_transport
+    from windtally.plans import streams
+
+    told = streams.stream_revision_delivery(spark, small, transport=recording_transport)
+    fired = streams.stream_window_revisions(spark, small)
+    assert_same_rows(told.select("city", "time", "pane_index"), fired.select("city", "time", "pane_index"))
+    assert told.where("http_status is null").count() == 0 and told.where("delivered").count() > 0

@@ -26,12 +26,12 @@ def test_arrival_classes_follow_arrival_clock(spark):
 def test_window_totals_count_late_rows_and_drop_expired(spark):
     got = {(r.city, r.time): r.distance for r in windows.window_totals(entries_df(spark)).collect()}
     assert got == {
-        ("Lodz", ms(59.999)): 93,
-        ("Warszawa", ms(59.999)): 50,
+        ("Nelk", ms(59.999)): 93,
+        ("Varnholt", ms(59.999)): 50,
         ("Poznan", ms(59.999)): 55,
-        ("Lodz", ms(119.999)): 100,
-        ("Krakow", ms(179.999)): 3,
-        ("Warszawa", ms(299.999)): 8,
+        ("Nelk", ms(119.999)): 100,
+        ("Kestra", ms(179.999)): 3,
+        ("Varnholt", ms(299.999)): 8,
     }
 
 

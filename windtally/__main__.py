@@ -15,6 +15,7 @@ import inspect
 
 from windtally.operators.results import write_report
 from windtally.plans import jobs, streams
+from windtally.policy import WindowPolicy
 from windtally.session import build_session
 
 
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"])
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--window-s", type=int, help="window length in seconds, for jobs that window entries")
+    parser.add_argument("--lateness-s", type=int, default=180, help="seconds that entries may come after their window")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list or not args.job:
@@ -47,7 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in registry or not args.tables_dir or not args.output:
         parser.error("give a job from --list, a tables folder and an output path")
     spark = build_session(args.master, app_name=f"windtally-{args.job}")
-    result = registry[args.job](spark, args.tables_dir)
+    options = {}
+    if args.window_s:
+        if "policy" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} takes no window policy")
+        options["policy"] = WindowPolicy.from_seconds(args.window_s, args.lateness_s)
+    result = registry[args.job](spark, args.tables_dir, **options)
     if args.format == "text":
         if args.job != "gateway_report_page":
             parser.error("--format text writes the report page only")

@@ -23,7 +23,11 @@ ENTRY_KEYS = ("city", "time", "distance")
 
 # Variant type names of JSON numbers; decimals appear as DECIMAL(p,s).
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_WHOLE_NUMBER_TEXT = r"^-?[0-9]+$"
+_WHOLE_NUMBER_TEXT = r"^-?[0-9]+\z"
+
+# Stands behind the text while it is parsed: the parser ignores what follows a complete
+# value, so only a text that is one value leaves this marker in second place.
+_END_OF_TEXT = "end-of-text"
 
 REASON_NULL = "null value"
 REASON_NOT_JSON = "not valid JSON or repeated key"
@@ -57,7 +61,11 @@ def bind_entries(df: DataFrame, text: str, out: str, strict: bool, audit: bool =
     from the lenient ones, so one lenient binding tells both outcomes.
     """
     v = F.col(f"{out}_v")
-    parsed = df.withColumn(f"{out}_v", F.try_parse_json(F.col(text)))
+    listed = F.col(f"{out}_l")
+    whole = (F.try_variant_get(listed, "$[1]", "string") == _END_OF_TEXT) & F.try_variant_get(listed, "$[2]", "string").isNull()
+    parsed = df.withColumn(
+        f"{out}_l", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_OF_TEXT}"]')))
+    ).withColumn(f"{out}_v", F.when(whole, F.try_variant_get(listed, "$[0]", "variant")))
     fields = parsed.withColumn(
         f"{out}_f",
         F.struct(
@@ -112,7 +120,7 @@ def bind_entries(df: DataFrame, text: str, out: str, strict: bool, audit: bool =
             f("city_type").isNull().alias("city_missing"),
         ]
     bound = F.struct(*fields_out)
-    return reasoned.withColumn(out, bound).drop(f"{out}_v", f"{out}_f", f"{out}_r")
+    return reasoned.withColumn(out, bound).drop(f"{out}_l", f"{out}_v", f"{out}_f", f"{out}_r")
 
 
 def rows_where(df: DataFrame, keep: Column, *cols: Column) -> DataFrame:

@@ -27,13 +27,13 @@ def _col(c: str | Column) -> Column:
 
 
 def window_start(time: str | Column, window_ms: int) -> Column:
-    """Floor of ``time`` to the window grid, also for negative times."""
+    """Floor of ``time`` to the window grid, also for negative times; null where it does not fit 64 bits."""
     t = _col(time)
-    return t - F.pmod(t, F.lit(window_ms).cast("bigint"))
+    return F.try_subtract(t, F.pmod(t, F.lit(window_ms).cast("bigint")))
 
 
 def window_end(time: str | Column, window_ms: int) -> Column:
-    return window_start(time, window_ms) + F.lit(window_ms).cast("bigint")
+    return F.try_add(window_start(time, window_ms), F.lit(window_ms).cast("bigint"))
 
 
 def window_label(time: str | Column, window_ms: int) -> Column:
@@ -42,18 +42,22 @@ def window_label(time: str | Column, window_ms: int) -> Column:
 
 
 def arrival_class(arrival: str | Column, end: str | Column, lateness_ms: int) -> Column:
-    """``on_time`` before the window end, ``late`` within the lateness, else ``dropped``."""
+    """``on_time`` before the window end, ``late`` within the lateness, else ``dropped``.
+
+    An entry whose window does not fit 64 bits has a null ``end`` and is dropped.
+    """
     a, e = _col(arrival), _col(end)
     return (
         F.when(a < e, F.lit(ON_TIME))
-        .when(a < e + F.lit(lateness_ms).cast("bigint"), F.lit(LATE))
+        .when(a < F.coalesce(F.try_add(e, F.lit(lateness_ms).cast("bigint")), e), F.lit(LATE))
         .otherwise(F.lit(DROPPED))
     )
 
 
 def is_counted(arrival: str | Column, end: str | Column, lateness_ms: int) -> Column:
     """True when the entry reached the stream before the window's lateness limit."""
-    return _col(arrival) < _col(end) + F.lit(lateness_ms).cast("bigint")
+    limit = F.try_add(_col(end), F.lit(lateness_ms).cast("bigint"))
+    return F.coalesce(_col(arrival) < F.coalesce(limit, _col(end)), F.lit(False))
 
 
 def millis_to_timestamp(ms: str | Column) -> Column:

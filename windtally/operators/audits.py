@@ -187,3 +187,22 @@ WITH w AS (SELECT *, time - ((time % 60000) + 60000) % 60000 + 60000 AS e FROM a
 SELECT CAST(row_number() OVER (ORDER BY total DESC, city) AS INTEGER) AS rank, city, total
 FROM g ORDER BY total DESC, city LIMIT 10
 """
+
+
+NEW_CITY_KEYS_SQL = """
+WITH days AS (SELECT city, CAST(make_timestamp(arrival * 1000) AS DATE) AS day FROM arrived_entries),
+     firsts AS (SELECT city, min(day) AS day FROM days GROUP BY city)
+SELECT f.day, f.city, (SELECT count(*) FROM days d WHERE d.city IS NOT DISTINCT FROM f.city AND d.day = f.day) AS entries,
+       (SELECT count(*) FROM firsts g WHERE g.day <= f.day) AS known_keys
+FROM firsts f
+"""
+
+
+def new_city_keys(entries: DataFrame) -> DataFrame:
+    """Each city key with the UTC day of its first arrival, its entries on that day, and the keys known by then."""
+    days = entries.groupBy("city", F.timestamp_millis("arrival").cast("date").alias("day")).agg(F.count("*").alias("entries"))
+    first = days.groupBy("city").agg(F.min(F.struct("day", "entries")).alias("first")).select("first.day", "city", "first.entries")
+    known = first.groupBy("day").agg(F.count("*").alias("keys")).select(
+        "day", F.sum("keys").over(Window.orderBy("day")).alias("known_keys")  # one row a day
+    )
+    return first.join(known, "day").select("day", "city", "entries", "known_keys")

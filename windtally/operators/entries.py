@@ -20,11 +20,12 @@ def _bodies_bound(bodies: DataFrame) -> DataFrame:
     return bind_entries(bodies, "body", "b", strict=False)
 
 
-def normalize_entries(bodies: DataFrame) -> DataFrame:
-    """Accepted bodies as ``body_id, city, time, distance`` under the gateway's rules."""
+def normalize_entries(bodies: DataFrame, *more: str) -> DataFrame:
+    """Accepted bodies as ``body_id, city, time, distance`` under the gateway's rules, and the columns ``more``."""
     bound = _bodies_bound(bodies)
     return rows_where(
-        bound, F.col("b.reason").isNull(), F.col("body_id"), F.col("b.city"), F.col("b.time"), F.col("b.distance")
+        bound, F.col("b.reason").isNull(), F.col("body_id"), F.col("b.city"), F.col("b.time"), F.col("b.distance"),
+        *[F.col(c) for c in more],
     )
 
 

@@ -115,11 +115,10 @@ def write_report(lines: DataFrame, path: str) -> None:
     """Write the report as one text file, header first and lines in order.
 
     The report has one line per result time, so its size follows the time
-    span covered, not the data volume; a range sort keeps the order and the
-    final single partition only concatenates the sorted ranges.  ``path``
+    span covered, not the data volume; one task sorts and writes them.  ``path``
     must not exist yet: an existing report is never replaced.
     """
-    lines.orderBy("line_no").select("line").coalesce(1).write.text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
 
 
 def stale_overwrite_audit(posts: DataFrame, order: str = "post_id") -> DataFrame:

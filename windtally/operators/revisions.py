@@ -25,10 +25,14 @@ arrivals before the window), however many entries the group has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windtally.operators.windows import counted_entries
+from windtally.functions.timecols import DROPPED, LATE as LATE_ARRIVAL, ON_TIME as ON_TIME_ARRIVAL
+from windtally.operators.windows import classify_arrivals, counted_entries
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
 
 EARLY = "EARLY"
@@ -188,6 +192,26 @@ def apply_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def compare_policies(entries: DataFrame, policies: Sequence[WindowPolicy]) -> DataFrame:
+    """One row per policy: its windows, entries by arrival class, and firings by timing."""
+    measures = ["windows", "on_time_entries", "late_entries", "dropped_entries", "early_firings", "on_time_firings", "late_firings"]
+    counted = lambda column, value: F.count(F.when(F.col(column) == value, 1))
+    rows = []
+    for policy in policies:
+        classes = [counted("class", c).alias(m) for c, m in zip((ON_TIME_ARRIVAL, LATE_ARRIVAL, DROPPED), measures[1:4])]
+        per_window = classify_arrivals(entries, policy).groupBy("city", "label").agg(*classes)
+        is_counted = (F.col("on_time_entries") + F.col("late_entries") > 0).cast("bigint")
+        firings = window_revisions(entries, policy).groupBy().agg(
+            *[counted("timing", t).alias(m) for t, m in zip((EARLY, ON_TIME, LATE), measures[4:])]
+        )
+        both = per_window.withColumn("windows", is_counted).unionByName(firings, allowMissingColumns=True)
+        sums = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
+        rows.append(both.agg(*sums).select(
+            F.lit(policy.window_ms // 1000).alias("window_s"), F.lit(policy.lateness_ms // 1000).alias("lateness_s"), *measures
+        ))
+    return reduce(DataFrame.union, rows)
+
+
 def revisions_sql(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int) -> str:
     """Reference SQL (DuckDB) of the revisions: a recursive chain of pane openers."""
     d, lt, e, f = window_ms, lateness_ms, max(early_ms, 1), max(late_ms, 1)

@@ -58,3 +58,6 @@ DEFAULT_POLICY = WindowPolicy()
 
 # The same rules on one-hour windows with three hours of lateness.
 HOURLY_POLICY = DEFAULT_POLICY.scaled(60)
+
+# Wider windows with lateness and firing delays in the same proportion, to compare before a change.
+COMPARED_POLICIES = (DEFAULT_POLICY, DEFAULT_POLICY.scaled(5), DEFAULT_POLICY.scaled(15))

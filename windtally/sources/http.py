@@ -28,13 +28,10 @@ DEFAULT_RESULT_URL = "http://localhost:8080/result"
 Poster = Callable[[str], tuple[int | None, str | None]]
 
 
-def http_transport(url: str, timeout_s: float = 5.0, max_failures_in_a_row: int = 3) -> Poster:
+def http_transport(url: str, timeout_s: float = 5.0) -> Poster:
     """POST bodies to ``url`` over one reused HTTP/1.1 connection.
 
-    After ``max_failures_in_a_row`` connection-level errors the endpoint is
-    taken as down for the rest of the partition: later rows are reported
-    undelivered without an attempt, so an unreachable endpoint costs a few
-    timeouts per partition rather than one per row.
+    Every body is attempted; after a connection error the next one opens a new connection.
     """
     parts = urlsplit(url)
     conn_cls = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
@@ -42,28 +39,21 @@ def http_transport(url: str, timeout_s: float = 5.0, max_failures_in_a_row: int
     if parts.query:
         target += "?" + parts.query
     conn = None
-    failures = 0
-    last_error = None
 
     def post(body: str) -> tuple[int | None, str | None]:
-        nonlocal conn, failures, last_error
-        if failures >= max_failures_in_a_row:
-            return None, f"not attempted, endpoint down: {last_error}"
+        nonlocal conn
         try:
             if conn is None:
                 conn = conn_cls(parts.hostname, parts.port, timeout=timeout_s)
             conn.request("POST", target, body=body.encode("utf-8"), headers={"Content-Type": "application/json"})
             response = conn.getresponse()
             response.read()
-            failures = 0
             return response.status, None
         except (OSError, http.client.HTTPException) as exc:
             if conn is not None:
                 conn.close()
             conn = None
-            failures += 1
-            last_error = f"{type(exc).__name__}: {exc}"
-            return None, last_error
+            return None, f"{type(exc).__name__}: {exc}"
 
     return post
 
@@ -101,7 +91,3 @@ def post_results(
 
     return with_body.mapInPandas(deliver, schema)
 
-
-def delivery_summary(delivered: DataFrame) -> DataFrame:
-    """Rows sent, delivered and failed, per error text."""
-    return delivered.groupBy("delivered", "error").agg(F.count(F.lit(1)).alias("rows"))

@@ -4,7 +4,7 @@ A backfill recomputes every window of a range of days and must *replace*
 what the table held for that range, including keys that no longer have a
 total.  Writes never delete anything: each write lands in a new
 ``write_id=N`` folder (partitioned by day of the result time) together with
-a manifest of the days it covers, and readers take, per day, the rows of the
+one manifest row with the range of days it covers, and readers take, per day, the rows of the
 newest write covering it.  A day covered by a newer write with no rows thus
 reads as empty, as a replaced range should.
 """
@@ -35,14 +35,12 @@ class ResultTable:
         if first_day is not None:
             rows = rows.where(F.col("day").between(first_day, last_day))
         folder = f"{self.path}/write_id={write_id}"
-        rows.write.partitionBy("day").parquet(folder)
+        rows.repartitionByRange("day", "time", "city").write.partitionBy("day").parquet(folder)
         return folder
 
     def _cover(self, spark: SparkSession, write_id: int, first_day: int, last_day: int) -> None:
         # The manifest is written last: a write becomes visible only once its rows are complete.
-        covered = spark.range(first_day, last_day + 1).select(
-            F.col("id").alias("day"), F.lit(write_id).cast("bigint").alias("write_id")
-        )
+        covered = spark.createDataFrame([(first_day, last_day)], "first_day bigint, last_day bigint")
         covered.write.parquet(f"{self.manifest_path}/write_id={write_id}")
 
     def replace_days(self, totals: DataFrame, first_day: int, last_day: int, write_id: int | None = None) -> int:
@@ -76,6 +74,10 @@ class ResultTable:
             manifest = spark.read.parquet(self.manifest_path)
         except AnalysisException:  # nothing written yet
             return spark.createDataFrame([], "city string, time bigint, distance bigint")
-        newest = manifest.groupBy("day").agg(F.max("write_id").alias("write_id"))
         rows = spark.read.parquet(self.path)
-        return rows.join(newest, ["day", "write_id"]).select("city", "time", "distance")
+        written = rows.select("day", "write_id").distinct()  # partition columns, a few per write
+        covers = F.broadcast(manifest.withColumnRenamed("write_id", "by"))  # one row per write
+        newest = written.join(covers, F.col("day").between(F.col("first_day"), F.col("last_day"))).groupBy("day", "write_id").agg(
+            F.max("by").alias("newest")
+        ).where("write_id = newest")
+        return rows.join(newest, ["day", "write_id"], "left_semi").select("city", "time", "distance")

@@ -47,11 +47,24 @@ RESULT_POSTS = T.StructType([
     T.StructField("distance", T.LongType()),
 ])
 
+# The processor's posts to the result endpoint, one row per attempt.
+DELIVERY_ATTEMPTS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("attempted_at", T.TimestampType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("time", T.LongType()),
+    T.StructField("pane_index", T.IntegerType()),
+    T.StructField("distance", T.LongType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
 SCHEMAS = {
     "arrived_entries": ARRIVED_ENTRIES,
     "topic_records": TOPIC_RECORDS,
     "entry_bodies": ENTRY_BODIES,
     "result_posts": RESULT_POSTS,
+    "delivery_attempts": DELIVERY_ATTEMPTS,
 }
 
 

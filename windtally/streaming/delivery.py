@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windtally.functions.jsoncols import entry_json
 from windtally.sources.http import DEFAULT_RESULT_URL, Poster, http_transport, post_results
 from windtally.streaming.sinks import BatchTable, start
 
@@ -33,3 +35,33 @@ def start_result_delivery(
         outcomes.write(post_results(batch, url, transport), batch_id)
 
     return start(results, checkpoint, each_batch=each_batch, available_now=available_now)
+
+
+def revision_poster(
+    outcomes: BatchTable, url: str = DEFAULT_RESULT_URL, transport: Callable[[str], Poster] = http_transport
+) -> Callable[[DataFrame, int], None]:
+    """An ``after_batch`` hook of the revisions stage that posts its new and changed revisions.
+
+    The revisions of one window go out in order, from one task.
+    """
+
+    def post(changed: DataFrame, batch_id: int) -> None:
+        ordered = changed.repartition("city", "time").sortWithinPartitions("city", "time", "pane_index")
+        outcomes.write(post_results(ordered.select("city", "time", "pane_index", "distance"), url, transport), batch_id)
+
+    return post
+
+
+def delivered_revisions(revisions: DataFrame, outcomes: BatchTable) -> DataFrame:
+    """Each revision with its body, whether a post of that body was delivered, and the last post's status."""
+    key = ["city", "time", "pane_index", "body"]
+    sent = outcomes.read(
+        revisions.sparkSession, "city string, time bigint, pane_index int, body string, status int, delivered boolean"
+    ).select(*key, F.struct("batch_id", "status").alias("last"), "delivered", F.lit(False).alias("current"))
+    due = revisions.withColumn("body", entry_json("city", "time", "distance")).select(
+        *key, F.lit(None).cast(sent.schema["last"].dataType).alias("last"), F.lit(False).alias("delivered"), F.lit(True).alias("current")
+    )
+    told = due.union(sent).groupBy(*key).agg(
+        F.max("delivered").alias("delivered"), F.max("last")["status"].alias("http_status"), F.max("current").alias("current")
+    )
+    return told.where("current").drop("current")

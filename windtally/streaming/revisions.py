@@ -1,31 +1,29 @@
 """Revisions stage: emit each early, on-time and late revision once it is due.
 
-Revisions are judged on the arrival clock.  With ``max_disorder_ms`` bounding
-how far out of arrival order entries reach the stream, after a micro-batch
-whose latest arrival is ``A`` every entry that arrived before
-``C = A - max_disorder_ms`` has been seen, so every revision due at or before
-``C`` is final.  Each micro-batch therefore
+Revisions are judged on the arrival clock, the latest arrival seen so far.
+Each micro-batch
 
 1. appends its pre-summed ``(city, window_end, arrival)`` totals to the
-   instant table, sliced by hour of window end;
-2. advances the clock from the previous batch's ``C_old`` to ``C_new``;
-3. re-runs the revision fold over windows still open at ``C_old``
-   (``window_end + lateness > C_old``, reading only their slices) and emits
-   the revisions with ``C_old < fired_at <= C_new``.
-
-The fold is the same one the backfill uses, so stream and backfill agree by
-construction, and no Python runs per key.  Every write goes to its batch's
-own folder and each batch reads only earlier clocks, so a replayed batch
-rewrites the same rows.  ``flush_revisions`` ends a finite replay by letting
-the clock run out and emitting the revisions still pending.
+   instant table, sliced by window end;
+2. advances the clock;
+3. re-runs the revision fold over the windows that were still open or that the
+   batch adds to, and writes all their revisions due by the new clock.
+
+Readers take each window's revisions from the last batch that wrote it.  An
+entry that lands after later arrivals therefore corrects its window as a whole,
+whatever the order of landing.  The fold is the one that the backfill uses.
+Every write goes to its batch's own folder and each batch reads only earlier
+ones, so a replayed batch rewrites the same rows.  ``flush_revisions`` ends a
+finite replay by letting the clock run out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,62 +32,72 @@ from windtally.operators.revisions import fold_revisions
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
 from windtally.streaming.sinks import HOUR_MS, SlicedBatchTable, start
 
-DAY_MS = 86_400_000
+FIRINGS = "city string, time bigint, pane_index int, timing string, fired_at bigint, distance bigint"
 
 
 @dataclass(frozen=True)
 class RevisionTables:
-    """Folders of the revisions stage; instants are stored in slices of ``slice_ms`` of window end."""
+    """Folders of the revisions stage; instants and firings are stored in slices of ``slice_ms`` of window time."""
 
     root: str
     slice_ms: int = HOUR_MS
 
     @property
-    def instants(self) -> str:
-        return f"{self.root}/instants"
+    def instants(self) -> SlicedBatchTable:
+        return SlicedBatchTable(f"{self.root}/instants", self.slice_ms)
 
     @property
-    def clocks(self) -> str:
-        return f"{self.root}/clocks"
+    def firings(self) -> SlicedBatchTable:
+        return SlicedBatchTable(f"{self.root}/firings", self.slice_ms)
 
     @property
-    def firings(self) -> str:
-        return f"{self.root}/firings"
+    def clocks(self) -> str:
+        return f"{self.root}/clocks"
 
     @property
     def flushed(self) -> str:
         return f"{self.root}/flushed"
 
 
-def _previous_clock(spark: SparkSession, tables: RevisionTables, batch_id: int) -> int | None:
-    """The clock written by the previous micro-batch; every batch writes one."""
-    if batch_id == 0:
-        return None
-    return spark.read.parquet(f"{tables.clocks}/batch_id={batch_id - 1}").first()["clock"]
+def _clock(spark: SparkSession, tables: RevisionTables, batch_id: int) -> int | None:
+    """The clock that a micro-batch wrote; every batch writes one."""
+    return spark.read.parquet(f"{tables.clocks}/batch_id={batch_id}").first()["clock"] if batch_id >= 0 else None
 
 
-def _open_instants(spark: SparkSession, tables: RevisionTables, clock: int | None, policy: WindowPolicy,
-                   batch_id: int | None = None) -> DataFrame | None:
-    """Instants of windows still open at ``clock``, read from their slices only."""
-    table = SlicedBatchTable(tables.instants, tables.slice_ms)
-    first_open = None if clock is None else clock - policy.lateness_ms
-    slices = table.slices(spark, None if first_open is None else first_open // table.slice_ms)
-    inst = table.read(spark, slices)
-    if inst is None:
+def _firings(
+    spark: SparkSession, tables: RevisionTables, clock: int | None, policy: WindowPolicy,
+    batch_id: int, added: DataFrame | None = None,
+) -> DataFrame | None:
+    """All revisions of the windows open at ``clock`` and of those in ``added``, read from their slices only."""
+    table, first_open = tables.instants, None if clock is None else clock - policy.lateness_ms
+    slices = set(table.slices(spark, None if first_open is None else first_open // table.slice_ms))
+    if added is not None:
+        own = added.select(table.slice_of(F.col("window_end")).alias("slice")).distinct()
+        slices |= {row["slice"] for row in own.collect()}
+    instants = table.read(spark, sorted(slices))
+    if instants is None:
         return None
-    if batch_id is not None:
-        inst = inst.where(F.col("batch_id") <= batch_id)
+    instants = instants.where(F.col("batch_id") <= batch_id)
     if first_open is not None:
-        inst = inst.where(F.col("window_end") > F.lit(first_open))
-    return inst.select("city", "window_end", "arrival", "total")
+        is_open = F.col("window_end") > F.lit(first_open)
+        if added is not None:
+            in_batch = F.max(F.col("batch_id") == batch_id).over(Window.partitionBy("city", "window_end"))
+            instants, is_open = instants.withColumn("in_batch", in_batch), is_open | F.col("in_batch")
+        instants = instants.where(is_open)
+    return fold_revisions(instants.select("city", "window_end", "arrival", "total"), policy)
+
 
+def _last_written(firings: DataFrame) -> DataFrame:
+    """Each window's revisions as the last batch wrote them."""
+    last = F.max("batch_id").over(Window.partitionBy("city", "time"))
+    return firings.withColumn("last", last).where("batch_id = last").drop("last")
 
-def _due(firings: DataFrame, after: int | None, until: int | None) -> DataFrame:
-    if after is not None:
-        firings = firings.where(F.col("fired_at") > F.lit(after))
-    if until is not None:
-        firings = firings.where(F.col("fired_at") <= F.lit(until))
-    return firings
+
+def _changed(spark: SparkSession, tables: RevisionTables, firings: DataFrame, batch_id: int) -> DataFrame:
+    """Revisions that are new, or report another distance than before the batch."""
+    before = emitted_revisions(spark, tables, batch_id - 1)
+    same = [firings[c].eqNullSafe(before[c]) for c in ("city", "time", "pane_index", "distance")]
+    return firings.join(before, same, "left_anti")
 
 
 def start_revisions(
@@ -97,10 +105,13 @@ def start_revisions(
     tables: RevisionTables,
     checkpoint: str,
     policy: WindowPolicy = DEFAULT_POLICY,
-    max_disorder_ms: int = DAY_MS,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the revisions stage over a stream of decoded entries."""
+    """Start the revisions stage over a stream of decoded entries.
+
+    ``after_batch`` gets each batch's new and changed revisions.
+    """
     counted = with_window(entries.select("city", "time", "distance", "arrival"), policy).where(
         is_counted("arrival", "window_end", policy.lateness_ms)
     )
@@ -112,52 +123,57 @@ def start_revisions(
             .agg(F.sum(F.col("distance").cast("bigint")).alias("total"))
             .persist()
         )
-        SlicedBatchTable(tables.instants, tables.slice_ms).write(instants, batch_id, "window_end", "city", "arrival")
-        old = _previous_clock(spark, tables, batch_id)
-        latest = instants.agg(F.max("arrival")).first()[0]
-        instants.unpersist()
-        new = old
-        if latest is not None:
-            new = latest - max_disorder_ms if old is None else max(old, latest - max_disorder_ms)
+        tables.instants.write(instants, batch_id, "window_end", "city", "arrival")
+        old, latest = _clock(spark, tables, batch_id - 1), instants.agg(F.max("arrival")).first()[0]
+        new = max((c for c in (old, latest) if c is not None), default=None)
         spark.createDataFrame([(new,)], "clock bigint").write.mode("overwrite").parquet(
             f"{tables.clocks}/batch_id={batch_id}"
         )
-        if new is None:
-            return
-        open_instants = _open_instants(spark, tables, old, policy, batch_id)
-        if open_instants is None:
-            return
-        firings = fold_revisions(open_instants, policy)
-        _due(firings, old, new).write.mode("overwrite").parquet(f"{tables.firings}/batch_id={batch_id}")
+        firings = None if latest is None else _firings(spark, tables, old, policy, batch_id, instants)
+        if firings is not None:
+            tables.firings.write(firings.where(F.col("fired_at") <= F.lit(new)), batch_id, "time", "city", "pane_index")
+            if after_batch is not None:
+                written = tables.firings.read(spark).where(F.col("batch_id") == batch_id)
+                after_batch(_changed(spark, tables, written, batch_id), batch_id)
+        instants.unpersist()
 
     return start(counted, checkpoint, each_batch=each_batch, available_now=available_now)
 
 
-def flush_revisions(spark: SparkSession, tables: RevisionTables, policy: WindowPolicy = DEFAULT_POLICY) -> None:
-    """End a finite replay: emit every revision still pending after the last clock."""
-    last = _last_clock(spark, tables)
-    open_instants = _open_instants(spark, tables, last, policy)
-    if open_instants is None:
-        return
-    _due(fold_revisions(open_instants, policy), last, None).write.mode("overwrite").parquet(tables.flushed)
-
-
-def _last_clock(spark: SparkSession, tables: RevisionTables) -> int | None:
-    return spark.read.parquet(tables.clocks).agg(F.max_by("clock", "batch_id")).first()[0]
-
+def _last_batch(spark: SparkSession, tables: RevisionTables) -> int:
+    try:
+        return spark.read.parquet(tables.clocks).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:  # no batch came
+        return -1
 
-def emitted_revisions(spark: SparkSession, tables: RevisionTables) -> DataFrame:
-    """Every revision emitted so far, flushed ones included.
 
-    A flush covers the revisions after the clock at the time it ran; if the
-    stage has since resumed and moved its clock on, the batches have emitted
-    the revisions up to the new clock themselves and the flush only counts
-    beyond it.
-    """
-    cols = ["city", "time", "pane_index", "timing", "fired_at", "distance"]
-    emitted = spark.read.parquet(tables.firings).select(*cols)
-    try:
-        flushed = spark.read.parquet(tables.flushed).select(*cols)
-    except AnalysisException:  # the replay has not been flushed
-        return emitted
-    return emitted.unionByName(_due(flushed, _last_clock(spark, tables), None))
+def flush_revisions(
+    spark: SparkSession, tables: RevisionTables, policy: WindowPolicy = DEFAULT_POLICY,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """End a finite replay: emit every revision still pending after the last clock."""
+    last = _last_batch(spark, tables)
+    firings = _firings(spark, tables, _clock(spark, tables, last), policy, last)
+    if firings is None:
+        return
+    # Counts as half a batch more than the last, so that the next one replaces it.
+    firings.withColumn("batch_id", F.lit(last + 0.5)).write.mode("overwrite").parquet(tables.flushed)
+    if after_batch is not None:
+        after_batch(_changed(spark, tables, spark.read.parquet(tables.flushed), last + 1), last + 1)
+
+
+def emitted_revisions(spark: SparkSession, tables: RevisionTables, until_batch: int | None = None) -> DataFrame:
+    """Every revision emitted so far, flushed ones included; or those of the batches up to ``until_batch``."""
+    columns = ["city", "time", "pane_index", "timing", "fired_at", "distance"]
+    rows = tables.firings.read(spark)
+    if rows is None:
+        rows = spark.createDataFrame([], f"{FIRINGS}, batch_id double")
+    rows = rows.select(*columns, F.col("batch_id").cast("double").alias("batch_id"))
+    if until_batch is not None:
+        rows = rows.where(F.col("batch_id") <= until_batch)
+    else:
+        try:
+            rows = rows.unionByName(spark.read.parquet(tables.flushed).select(*columns, F.col("batch_id").cast("double")))
+        except AnalysisException:  # the replay has not been flushed
+            pass
+    return _last_written(rows).select(*columns)

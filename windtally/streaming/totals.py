@@ -6,16 +6,9 @@ changed totals into a :class:`SlicedBatchTable`, which resolves the latest
 total per key.  Because each emitted total is the full sum so far, replaying or
 re-splitting the input never double counts.
 
-State is freed by an event-time watermark on the window's lateness limit,
-``expires_ts = window end + lateness``.  With ``max_future_ms`` bounding how
-far a client clock runs ahead and ``max_disorder_ms`` bounding how far out of
-arrival order entries reach the stream, a watermark delay of
-``max_future_ms + window + lateness + max_disorder_ms`` keeps the watermark
-below every counted entry's limit, so it frees state without dropping
-anything the lateness rule counts.  Entries dated more than
-``max_future_ms`` ahead of their arrival would push the watermark past
-punctual entries; they stay in the entry table and are left out of the
-streamed totals.
+The lateness rule alone decides what counts.  Entries may reach the stream in
+any order and with any event time, so no watermark frees the totals: they stay
+in the state store, which RocksDB keeps on disk, one small row per window.
 """
 
 from __future__ import annotations
@@ -31,36 +24,13 @@ from windtally.operators.results import latest_results, pivot_report, REPORT_CIT
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
 from windtally.streaming.sinks import BatchTable, SlicedBatchTable, start
 
-DAY_MS = 86_400_000
 
-
-def _interval(ms: int) -> str:
-    return f"{ms // 1000} seconds" if ms % 1000 == 0 else f"{ms} milliseconds"
-
-
-def counted_stream(
-    entries: DataFrame,
-    policy: WindowPolicy = DEFAULT_POLICY,
-    max_future_ms: int = DAY_MS,
-    max_disorder_ms: int = DAY_MS,
-) -> DataFrame:
-    """Counted entries with ``label`` and the watermarked ``expires_ts``."""
-    delay = max_future_ms + policy.window_ms + policy.lateness_ms + max_disorder_ms
-    limit = F.col("window_end") + F.lit(policy.lateness_ms).cast("bigint")
+def window_total_updates(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Streaming aggregate of counted distance per city and window label."""
     return (
         with_window(entries.select("city", "time", "distance", "arrival"), policy)
         .where(is_counted("arrival", "window_end", policy.lateness_ms))
-        .where(F.col("time") <= F.col("arrival") + F.lit(max_future_ms).cast("bigint"))
-        .withColumn("expires_ts", F.timestamp_millis(limit))
-        .withWatermark("expires_ts", _interval(delay))
-    )
-
-
-def window_total_updates(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, **bounds: int) -> DataFrame:
-    """Streaming aggregate of counted distance per city and window label."""
-    return (
-        counted_stream(entries, policy, **bounds)
-        .groupBy("city", "label", "expires_ts")
+        .groupBy("city", "label")
         .agg(F.sum(F.col("distance").cast("bigint")).alias("distance"))
         .select("city", F.col("label").alias("time"), "distance")
     )
@@ -73,7 +43,6 @@ def start_window_totals(
     policy: WindowPolicy = DEFAULT_POLICY,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
-    **bounds: int,
 ) -> StreamingQuery:
     """Start the totals stage; ``after_batch`` sees each batch's changed totals."""
 
@@ -87,7 +56,7 @@ def start_window_totals(
             batch.unpersist()
 
     return start(
-        window_total_updates(entries, policy, **bounds),
+        window_total_updates(entries, policy),
         checkpoint,
         output_mode="update",
         each_batch=each_batch,
@@ -129,7 +98,7 @@ def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT
 
 def current_report(spark: SparkSession, report: BatchTable, cities=REPORT_CITIES) -> DataFrame:
     """The live report: per time the row of the latest batch that refreshed it."""
-    rows = report.read(spark)
+    rows = report.read(spark, "time bigint, " + ", ".join(f"`{city}` bigint" for city in cities))
     latest = rows.groupBy("time").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, ["time", "batch_id"]).select("time", *cities)
 
@@ -152,32 +121,28 @@ def start_late_monitor(
     table: BatchTable,
     checkpoint: str,
     policy: WindowPolicy = DEFAULT_POLICY,
-    max_disorder_ms: int = DAY_MS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Count entries per arrival hour and arrival class, updating the table every batch.
-
-    Grouped on a one-hour window of the arrival instant, so the arrival
-    watermark closes and frees each hour's counts.
-    """
+    """Count entries per arrival hour and arrival class, updating the table every batch."""
     hourly = (
         with_window(entries, policy)
         .withColumn("class", arrival_class("arrival", "window_end", policy.lateness_ms))
-        .withColumn("arrival_ts", F.timestamp_millis("arrival"))
-        .withWatermark("arrival_ts", _interval(max_disorder_ms))
-        .groupBy(F.window("arrival_ts", "1 hour").alias("w"), "class")
-        .agg(
-            F.count(F.lit(1)).alias("entries"),
-            F.sum(F.col("distance").cast("bigint")).alias("distance"),
-        )
-        .select(F.col("w.start").alias("hour"), "class", "entries", "distance")
+        .groupBy(F.date_trunc("hour", F.timestamp_millis("arrival")).alias("hour"), "class")
+        .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.col("distance").cast("bigint")).alias("distance"))
     )
     return start(hourly, checkpoint, output_mode="update", each_batch=table.write, available_now=available_now)
 
 
 def current_hourly_counts(spark: SparkSession, table: BatchTable) -> DataFrame:
-    rows = table.read(spark)
+    rows = table.read(spark, "hour timestamp, class string, entries bigint, distance bigint")
     return rows.groupBy("hour", "class").agg(
         F.max_by("entries", "batch_id").alias("entries"),
         F.max_by("distance", "batch_id").alias("distance"),
     )
+
+
+def dropped_entries(spark: SparkSession, out_path: str) -> DataFrame:
+    """The side table of dropped entries; ``label`` is null where the window does not fit 64 bits."""
+    return spark.read.schema(
+        "partition int, offset bigint, city string, time bigint, distance int, arrival bigint, label bigint"
+    ).parquet(out_path)
