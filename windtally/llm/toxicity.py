@@ -28,6 +28,7 @@ STEM_LETTERS = range(4, 8)
 QUOTES = "\"“”„«»"
 CONTEXT = 80  # characters around a hit in which a quotation may open and close
 EXPECTED_TRUST = (1.0, 0.7, 0.3, 0.2)  # right, misspelled, then both inside a quotation
+MOST_TOXIC = 0.12  # share of toxic documents taken for granted at most; labelled ones often hold more than the corpus
 TOXIC_FROM = 0.3
 
 
@@ -128,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     hits = sum(rows[t]["in_toxic"] for t in terms) / (toxic_words + 1), sum(rows[t]["uses"] - rows[t]["in_toxic"] for t in terms) / (all_words - toxic_words + 1)
     return Scorer(
         automaton, np.log([rows[t]["ratio"] for t in terms]), np.minimum(1, np.array(shares) / shares[0]),
-        max(0.0, hits[0] - hits[1]), math.log((toxic + 0.5) / (total - toxic + 0.5)),
+        max(0.0, hits[0] - hits[1]), min(math.log((toxic + 0.5) / (total - toxic + 0.5)), math.log(MOST_TOXIC / (1 - MOST_TOXIC))),
     )
 
 
