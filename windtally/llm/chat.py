@@ -3,8 +3,8 @@
     <|turn|>user<|text|>Hello<|end|><|turn|>assistant<|answer|>Hi<|end|>
 
 Text behind ``<|answer|>`` counts for the loss, up to ``<|end|>``; all other text
-doesn't.  Inside texts and roles, every ``<|`` gets a backslash between its two
-characters, and a ``<\\|`` one more, so no text can imitate the markup and reading
+doesn't.  Inside texts and roles, a backslash follows every ``<``, so no text can
+imitate the markup, not even one that is spread over several parts, and reading
 back restores it exactly.  Everything is a built-in expression.
 """
 
@@ -21,11 +21,11 @@ TOKENS_A_UNIT = {"image": 256, "audio": 25, "document": 512}
 
 
 def escaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+    return F.replace(text, F.lit("<"), F.lit("<\\"))
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
+    return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
 def content(parts: Column) -> Column:

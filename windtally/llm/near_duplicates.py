@@ -120,6 +120,7 @@ def linked_in_block(block: pd.DataFrame, percent: int = THRESHOLD_PERCENT) -> pd
         part = np.zeros((len(sets), 2048), dtype=np.float32)
         part[owners[low:high], columns[low:high] - start] = 1
         both += part @ part.T
+    both = both.astype(np.int64)  # 100 times a large size would be rounded
     linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
     left, found = np.ones(len(sets), dtype=bool), []
     for seed in np.argsort(nodes, kind="stable"):
