@@ -122,9 +122,21 @@ def test_on_time_totals_equal_on_time_revisions(spark, small):
     assert on_time.exceptAll(revs).count() == 0 and revs.exceptAll(on_time).count() == 0
 
 
-def test_revisions_use_one_pass_without_python(spark, small):
-    plan = jobs.backfill_revisions(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+def test_revisions_never_gather_a_window_in_one_row(spark, small):
+    plan = jobs.hourly_revisions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_window_split_over_many_batches(spark):
+    # Made up: one window with an arrival in every millisecond, read in batches of 100 rows.
+    df = spark.range(60_000).selectExpr("'A' AS city", "id AS time", "1 AS distance", "id AS arrival")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        got = [(r.timing, r.fired_at, r.distance) for r in revisions.window_revisions(df).orderBy("pane_index").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == [("EARLY", at, at) for at in range(12_000, 60_000, 12_000)] + [("ON_TIME", 60_000, 60_000)]
 
 
 def test_latency_profile_of_hand_derived_firings(spark):

@@ -10,26 +10,30 @@ opens the next pane.  A window with any on-time entry always publishes at
 its end.  A zero delay is taken as 1 ms so that a pane holds its first entry.
 
 Each firing depends on the one before, so this is a sequential fold, not a
-window aggregate.  The plan keeps it JVM-side and bounded:
+window aggregate:
 
 1. counted entries are pre-summed per ``(city, window, arrival ms)`` with a
    partially aggregated shuffle, so a hot key is reduced map-side to at most
    one row per distinct arrival millisecond;
-2. each group's sorted ``(arrival, sum)`` pairs are folded with Spark's
-   ``aggregate`` higher-order function, which emits the firings.
+2. each window's sums are sorted by arrival within one partition, where Spark
+   can spill them, and a single pass turns them into firings.
 
-A group's array holds at most one element per distinct arrival millisecond
-of its counted entries (``window + lateness`` of them, plus future-dated
-arrivals before the window), however many entries the group has.
+The pass holds one window's few numbers at a time, however many arrivals the
+window has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from windtally.functions.timecols import DROPPED, LATE as LATE_ARRIVAL, ON_TIME as ON_TIME_ARRIVAL
 from windtally.operators.windows import classify_arrivals, counted_entries
@@ -39,63 +43,65 @@ EARLY = "EARLY"
 ON_TIME = "ON_TIME"
 LATE = "LATE"
 
-_FIRING = "struct<fired_at:bigint,distance:bigint,opened_at:bigint>"
-
-
-def _firing(at: Column, total: Column, opened: Column) -> Column:
-    """One firing: its instant, the total it reports and the arrival that opened its pane (if any)."""
-    return F.array(F.struct(at.alias("fired_at"), total.alias("distance"), opened.cast("bigint").alias("opened_at")))
-
-
-def _fold_firings(pairs: Column, end: Column, policy: WindowPolicy) -> Column:
-    """Fold sorted ``(arrival, total)`` pairs of one group into its firings."""
-    early = F.lit(max(policy.early_ms, 1)).cast("bigint")
-    late = F.lit(max(policy.late_ms, 1)).cast("bigint")
-    limit = end + F.lit(policy.lateness_ms).cast("bigint")
-    none = F.lit(None).cast("bigint")
-
-    init = F.struct(
-        none.alias("pending"),
-        none.alias("opened"),
-        F.lit(0).cast("bigint").alias("run"),
-        F.lit(False).alias("had_on_time"),
-        F.lit(False).alias("on_time_done"),
-        F.array().cast(f"array<{_FIRING}>").alias("fired"),
-    )
-
-    def merge(acc: Column, x: Column) -> Column:
-        a = x["arrival"]
-        pending, run = acc["pending"], acc["run"]
-        # A pending firing that is due before this arrival reports the run so far.
-        due = pending.isNotNull() & (a >= pending)
-        fired = F.when(due, F.concat(acc["fired"], _firing(pending, run, acc["opened"]))).otherwise(acc["fired"])
-        on_time_done = acc["on_time_done"] | (due & (pending == end))
-        # The first arrival at or after the window end closes it: publish on time.
-        close = (a >= end) & acc["had_on_time"] & ~on_time_done
-        fired = F.when(close, F.concat(fired, _firing(end, run, none))).otherwise(fired)
-        on_time_done = on_time_done | close
-        still_pending = F.when(due, none).otherwise(pending)
-        scheduled = F.when(a < end, F.least(a + early, end)).otherwise(F.least(a + late, limit))
-        return F.struct(
-            F.coalesce(still_pending, scheduled).alias("pending"),
-            F.when(still_pending.isNull(), a).otherwise(acc["opened"]).alias("opened"),
-            (run + x["total"]).alias("run"),
-            (acc["had_on_time"] | (a < end)).alias("had_on_time"),
-            on_time_done.alias("on_time_done"),
-            fired.alias("fired"),
-        )
-
-    def finish(acc: Column) -> Column:
-        pending, run = acc["pending"], acc["run"]
-        fired = F.when(
-            pending.isNotNull(), F.concat(acc["fired"], _firing(pending, run, acc["opened"]))
-        ).otherwise(acc["fired"])
-        on_time_done = acc["on_time_done"] | (pending.isNotNull() & (pending == end))
-        return F.when(
-            acc["had_on_time"] & ~on_time_done, F.concat(fired, _firing(end, run, none))
-        ).otherwise(fired)
-
-    return F.aggregate(pairs, init, merge, finish)
+_FIRINGS = "city string, window_end bigint, pane_index int, fired_at bigint, distance bigint, opened_at bigint"
+
+
+@dataclass
+class _Window:
+    """What has to be known of a window's arrivals so far to tell its next firings."""
+
+    city: str | None
+    end: int
+    total: int = 0
+    pending: int | None = None  # instant of the scheduled firing
+    opened: int | None = None  # arrival that scheduled it
+    owes_on_time: bool = False  # an entry came before the end, and no firing at the end yet
+    fired: int = 0
+
+    def add(self, arrival: int, total: int, policy: WindowPolicy) -> None:
+        if self.pending is None:
+            self.opened = arrival
+            if arrival < self.end:
+                self.pending = min(arrival + max(policy.early_ms, 1), self.end)
+            else:
+                self.pending = min(arrival + max(policy.late_ms, 1), self.end + policy.lateness_ms)
+        self.total += total
+        self.owes_on_time |= arrival < self.end
+
+    def due(self, now: float) -> Iterator[tuple]:
+        """The firings due by ``now``, as rows of _FIRINGS."""
+        if self.pending is not None and self.pending <= now:
+            yield self._fire(self.pending, self.opened)
+            self.pending = None
+        if self.owes_on_time and self.end <= now:
+            yield self._fire(self.end, None)
+
+    def _fire(self, at: int, opened: int | None) -> tuple:
+        self.owes_on_time &= at != self.end
+        self.fired += 1
+        return self.city, self.end, self.fired - 1, at, self.total, opened
+
+
+def _fold_firings(batches: Iterator[pa.RecordBatch], policy: WindowPolicy, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Firings from rows of ``city, window_end, arrival, total`` in that order."""
+    window = None
+    for batch in batches:
+        rows: list[tuple] = []
+        for city, end, arrival, total in zip(*(column.to_pylist() for column in batch.columns)):
+            if window is None or end != window.end or city != window.city:
+                if window is not None:
+                    rows += window.due(math.inf)
+                window = _Window(city, end)
+            rows += window.due(arrival)
+            window.add(arrival, total, policy)
+        if rows:
+            yield _record_batch(rows, schema)
+    if window is not None:
+        yield _record_batch([*window.due(math.inf)], schema)
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def instant_totals(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -123,24 +129,19 @@ def fold_revisions_with_openers(per_instant: DataFrame, policy: WindowPolicy = D
     ``opened_at`` is null for an on-time revision published because the
     window closed while no pane was pending.
     """
-    groups = per_instant.groupBy("city", "window_end").agg(
-        F.sort_array(F.collect_list(F.struct("arrival", "total"))).alias("pairs")
-    )
-    firings = groups.select(
-        "city",
-        "window_end",
-        F.posexplode(_fold_firings(F.col("pairs"), F.col("window_end"), policy)).alias("pane", "f"),
-    )
-    end = F.col("window_end")
-    fired_at = F.col("f.fired_at")
+    columns = ["city", "window_end", "arrival", "total"]
+    schema = StructType.fromDDL(_FIRINGS)
+    in_order = per_instant.select(*columns).repartition("city", "window_end").sortWithinPartitions(*columns[:3])
+    firings = in_order.mapInArrow(partial(_fold_firings, policy=policy, schema=to_arrow_schema(schema)), schema)
+    end, fired_at = F.col("window_end"), F.col("fired_at")
     return firings.select(
         "city",
         (end - F.lit(1).cast("bigint")).alias("time"),
-        F.col("pane").cast("int").alias("pane_index"),
+        "pane_index",
         F.when(fired_at < end, F.lit(EARLY)).when(fired_at == end, F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("timing"),
-        fired_at.alias("fired_at"),
-        F.col("f.distance").alias("distance"),
-        F.col("f.opened_at").alias("opened_at"),
+        "fired_at",
+        "distance",
+        "opened_at",
     )
 
 
