@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -171,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
     in_blocks = pairs.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    confirmed = in_blocks.applyInPandas(partial(linked_in_block, percent=percent), "a bigint, b bigint")
+    confirmed = in_blocks.applyInPandas(lambda block: linked_in_block(block, percent), "a bigint, b bigint")
     groups = components(confirmed)
 
     nodes = same.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
