@@ -78,6 +78,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     found = stored(recipes(docs), "exact-duplicates")
     groups = found.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(groups, "exact-duplicates")  # a join of two plain tables, so that Spark can split a large group
     return found.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
