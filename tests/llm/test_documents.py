@@ -88,13 +88,17 @@ def shingle_set(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_docs", [near_duplicates.BLOCK_DOCS, 7])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_docs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block_docs)  # small blocks make the chain a large cluster
     # A chain of copies, each changed a little more, beside unrelated texts and one-word changes.
     rows, text = [], prose(7, 400).split()
     for i in range(40):
         text = [*text]
         text[(i * 37) % 400] = f"edit{i}"
         rows.append((i, " ".join(text)))
+    for i in range(20):  # close copies of one text, and texts that share less of it
+        rows += [(300 + i, prose(8, 400) + f" end{i}"), (400 + i, prose(8, 400) + " " + prose(400 + i, 60 + i))]
     rows += [(100 + i, prose(100 + i, 60)) for i in range(30)] + [(200, rows[3][1]), (201, ""), (202, None), (203, "one two"), (204, "one two")]
     sets, component = {i: shingle_set(t) for i, t in rows}, {i: i for i, _ in rows}
     for _ in rows:

@@ -134,6 +134,61 @@ def linked_in_block(block: pd.DataFrame, percent: int = THRESHOLD_PERCENT) -> pd
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def dealt(nodes: DataFrame, by: list[str], turn: int = 0) -> DataFrame:
+    """``nodes`` with ``part``, which splits those of equal ``by`` into blocks of bounded size, and their number ``parts``."""
+    parts = nodes.groupBy(*by).agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+    ).cast("int").alias("parts"))
+    return nodes.join(parts, by).withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), "parts").cast("int"))
+
+
+def links_within(blocks: DataFrame, by: list[str], percent: int) -> DataFrame:
+    """Links (a, b) that join the documents (node, shingles) of each block, a block being the rows of equal ``by``."""
+    return blocks.groupBy(*by).applyInPandas(lambda block: linked_in_block(block, percent), "a bigint, b bigint")
+
+
+def grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the ``group`` that the links put each into, named by its smallest node."""
+    return nodes.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
+def links_across(sets: DataFrame, nodes: DataFrame, buckets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``links`` and those missing between the blocks of large clusters, whose documents are ``nodes``.
+
+    The first documents of the groups found so far are compared with each other,
+    round by round, which soon joins a large group of near copies into one.  What
+    still shares a bucket with another group is then compared with all of that
+    group, but never again within its own large group.
+    """
+    found = grouped(nodes, links)
+    before, turn = nodes.count(), 1
+    while True:
+        heads = stored(dealt(found.where("node = group"), ["cluster"], turn), "near-duplicates")
+        count, most = heads.agg(F.count("*"), F.max("parts")).first()
+        if 2 * count > before:
+            break
+        blocks = sets.join(heads.select("node", "cluster", "part").hint("merge"), "node")
+        links = stored(links.union(links_within(blocks, ["cluster", "part"], percent)), "near-duplicates")
+        found, before, turn = grouped(nodes, links), count, turn + 1
+        if most == 1:
+            break
+
+    found = stored(found, "near-duplicates")
+    shared = buckets.join(found.hint("merge"), "node")
+    mixed = shared.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    apart = shared.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
+    # Large groups have blocks of their own; the documents of small ones share blocks.
+    sizes = dealt(apart, ["group"]).withColumn("home", F.when(F.col("parts") > 1, F.col("group").cast("string")).otherwise(""))
+    placed = stored(dealt(sizes.drop("part", "parts"), ["cluster", "home"]).select(
+        "node", "cluster", F.struct("home", "part").alias("block")), "near-duplicates")
+    blocks = placed.select("cluster", "block").distinct()
+    pairs = blocks.withColumnRenamed("block", "i").join(blocks.withColumnRenamed("block", "j"), "cluster").where(
+        "i <= j and (i.home = '' or i.home != j.home)")
+    sides = pairs.select("cluster", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    compared = sets.join(placed.join(sides, ["cluster", "block"]).hint("merge"), "node")
+    return links.union(links_within(compared, ["cluster", "i", "j"], percent))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """For each row its group: doc_id, n_shingles, component_id, kept, text_sha256.
 
@@ -155,23 +210,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     buckets = same.select("node", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head != last")
     near = components(buckets.join(heads, "bucket").select(F.col("node").alias("a"), F.col("head").alias("b")))
-    near = stored(near.join(same.select("node", "n_shingles"), "node"), "near-duplicates")
+    near = near.withColumnRenamed("component", "cluster").join(same.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
+    near = stored(dealt(near, ["cluster"]), "near-duplicates")
 
-    blocks = near.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-    ).cast("int").alias("blocks"))
-    members = near.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks").distinct()
-    hold = StructType.fromDDL("shingles binary")
+    members = near.select(F.col("node").alias("doc_id"), "cluster", "part", "parts")
     whole = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")  # members grow with the documents
-    whole = annotate(whole, ["doc_id", "component", "blocks"], hold, lambda texts: [[shingles(t).tobytes() for t in texts]])
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    pairs = whole.select(
-        F.col("doc_id").alias("node"), "component", "shingles", own.alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    in_blocks = pairs.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    confirmed = in_blocks.applyInPandas(lambda block: linked_in_block(block, percent), "a bigint, b bigint")
-    groups = components(confirmed)
+    hold = StructType.fromDDL("shingles binary")
+    whole = annotate(whole, members.columns, hold, lambda texts: [[shingles(t).tobytes() for t in texts]])
+    whole = stored(whole.withColumnRenamed("doc_id", "node"), "near-duplicates")
+    links = stored(links_within(whole, ["cluster", "part"], percent), "near-duplicates")
+    large = near.where("parts > 1").select("node", "cluster", "n_shingles")
+    if not large.isEmpty():
+        links = links_across(whole.where("parts > 1").select("node", "shingles"), large, buckets, links, percent)
+    groups = components(links)
 
     nodes = same.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     return signed.join(nodes, "set_id", "left").select(
