@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="windtally-"))
     return sc.getCheckpointDir().rstrip("/")
