@@ -152,20 +152,20 @@ def grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def links_across(sets: DataFrame, nodes: DataFrame, buckets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def links_across(sets: DataFrame, nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """``links`` and those missing between the blocks of large clusters, whose documents are ``nodes``.
 
     The first documents of the groups found so far are compared with each other,
-    round by round, which soon joins a large group of near copies into one.  What
-    still shares a bucket with another group is then compared with all of that
-    group, but never again within its own large group.
+    round by round, which soon joins a large group of near copies into one.  Where a
+    cluster still holds several groups, their documents are then compared with those
+    of the other groups, but never again within a large group.
     """
     found = grouped(nodes, links)
     before, turn = nodes.count(), 1
     while True:
         heads = stored(dealt(found.where("node = group"), ["cluster"], turn), "near-duplicates")
         count, most = heads.agg(F.count("*"), F.max("parts")).first()
-        if 2 * count > before:
+        if 10 * count > 9 * before:  # a round that joins little isn't worth another
             break
         blocks = sets.join(heads.select("node", "cluster", "part").hint("merge"), "node")
         links = stored(links.union(links_within(blocks, ["cluster", "part"], percent)), "near-duplicates")
@@ -174,18 +174,18 @@ def links_across(sets: DataFrame, nodes: DataFrame, buckets: DataFrame, links: D
             break
 
     found = stored(found, "near-duplicates")
-    shared = buckets.join(found.hint("merge"), "node")
-    mixed = shared.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    apart = shared.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
+    torn = found.groupBy("cluster").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    left = found.join(torn, "cluster", "left_semi")  # clusters that are one group by now have no more links to give
     # Large groups have blocks of their own; the documents of small ones share blocks.
-    sizes = dealt(apart, ["group"]).withColumn("home", F.when(F.col("parts") > 1, F.col("group").cast("string")).otherwise(""))
+    sizes = dealt(left, ["group"]).withColumn("home", F.when(F.col("parts") > 1, F.col("group").cast("string")).otherwise(""))
     placed = stored(dealt(sizes.drop("part", "parts"), ["cluster", "home"]).select(
         "node", "cluster", F.struct("home", "part").alias("block")), "near-duplicates")
     blocks = placed.select("cluster", "block").distinct()
     pairs = blocks.withColumnRenamed("block", "i").join(blocks.withColumnRenamed("block", "j"), "cluster").where(
         "i <= j and (i.home = '' or i.home != j.home)")
-    sides = pairs.select("cluster", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    compared = sets.join(placed.join(sides, ["cluster", "block"]).hint("merge"), "node")
+    sides = pairs.select("cluster", F.struct("i", "j").alias("pair"), F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    sides = sides.groupBy("cluster", "block").agg(F.collect_list("pair").alias("pairs"))
+    compared = sets.join(placed.join(sides, ["cluster", "block"]).hint("merge"), "node").select("node", "shingles", "cluster", F.inline("pairs"))
     return links.union(links_within(compared, ["cluster", "i", "j"], percent))
 
 
@@ -221,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     links = stored(links_within(whole, ["cluster", "part"], percent), "near-duplicates")
     large = near.where("parts > 1").select("node", "cluster", "n_shingles")
     if not large.isEmpty():
-        links = links_across(whole.where("parts > 1").select("node", "shingles"), large, buckets, links, percent)
+        links = links_across(whole.where("parts > 1").select("node", "shingles"), large, links, percent)
     groups = components(links)
 
     nodes = same.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
