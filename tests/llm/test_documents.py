@@ -167,6 +167,15 @@ def test_altered_licence_notice(spark, docs):
     assert [r.licence for r in rest] in ([], ["MIT"]) and not any(found.values())
 
 
+def test_short_notice_between_words_of_other_notices():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for _, notice in licenses.NOTICES:
+        text = f"For all of this software {notice} All rights reserved. {notice}"
+        at = text.index(" All rights reserved. " + notice) + 1
+        found = [(r["start"], r["end"]) for r in index.find(text.encode()) if r["licence"] == "LicenseRef-All-Rights-Reserved"]
+        assert (at, at + len("All rights reserved")) in found
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs, texts):
     benchmark = spark.createDataFrame([(1, prose(50, 30))], "item_id bigint, text string")
     stages = (

@@ -1,6 +1,7 @@
-"""Notices by which texts state their licence, by SPDX identifier."""
+"""Notices by which texts state their licence, by SPDX identifier (LicenseRef- where the SPDX list has none)."""
 
 NOTICES = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),

@@ -19,12 +19,12 @@ from windtally.llm.license_notices import NOTICES
 from windtally.llm.rows import annotate, table
 from windtally.llm.words import character_spans, numbered, runs, words
 
-GRAM_WORDS, WINDOW = 3, 2  # any GRAM_WORDS + WINDOW - 1 words in common share a fingerprint
+GRAM_WORDS, WINDOW = 3, 2  # any GRAM_WORDS + WINDOW - 1 words in common with a notice meet one of its fingerprints
 BAND = 6  # words that a notice may have gained or lost before any of its places
 LEAST_COVERAGE = 0.7
 
 
-def fingerprints(numbers: np.ndarray) -> dict[int, int]:
+def fingerprints(numbers: np.ndarray, window: int) -> dict[int, int]:
     """Place -> fingerprint: in each window of word groups, the one of the least hash, the last of equal ones."""
     if len(numbers) < GRAM_WORDS:
         return {}
@@ -32,7 +32,7 @@ def fingerprints(numbers: np.ndarray) -> dict[int, int]:
     for i in range(GRAM_WORDS):
         grams = (grams + numbers[i : i + len(grams)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(31)
-    width = min(WINDOW, len(grams))
+    width = min(window, len(grams))
     windows = np.lib.stride_tricks.sliding_window_view(grams, width)
     places = np.arange(len(windows)) + width - 1 - np.argmin(windows[:, ::-1], axis=1)
     return {int(place): int(grams[place]) for place in np.unique(places)}
@@ -40,12 +40,13 @@ def fingerprints(numbers: np.ndarray) -> dict[int, int]:
 
 def align(notice: np.ndarray, text: np.ndarray, offset: int) -> tuple[int, int, int]:
     """Most notice words found in order in ``text``, within BAND of ``offset``, and the first and last place used."""
-    width = 2 * BAND + 1
+    band = BAND if len(notice) > GRAM_WORDS else 0  # a single word group stands just where it was found
+    width = 2 * band + 1
     best = [(0, -1, -1)] * (width + 1)  # matched, minus the first place, last place; one column for each shift
     for i, word in enumerate(notice.tolist()):
         row = [(0, -1, -1)] * (width + 1)
         for shift in range(width):
-            at = offset + i + shift - BAND
+            at = offset + i + shift - band
             matched, start, end = best[shift]
             if 0 <= at < len(text) and text[at] == word:
                 matched, start, end = matched + 1, start if matched else -at, at
@@ -65,7 +66,7 @@ class NoticeIndex:
         self.notices = [numbered(text, self.vocabulary) for text in texts]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for notice, numbers in enumerate(self.notices):
-            for place, mark in fingerprints(numbers).items():
+            for place, mark in fingerprints(numbers, WINDOW).items():
                 self.places[mark].append((notice, place))
 
     def find(self, text: bytes) -> list[dict]:
@@ -73,7 +74,8 @@ class NoticeIndex:
         numbers = numbered(words(text), self.vocabulary)
         tried, found = set(), []
         for start, end in zip(*runs(numbers, GRAM_WORDS)):
-            for place, mark in fingerprints(numbers[start:end]).items():
+            # Every word group is looked up: a notice of three words has only one.
+            for place, mark in fingerprints(numbers[start:end], 1).items():
                 for notice, own in self.places.get(mark, ()):
                     offset = int(start) + place - own
                     if (notice, offset) not in tried:
