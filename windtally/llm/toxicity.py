@@ -3,14 +3,16 @@
 A bounded sample of labelled documents gives the terms that mark toxic ones:
 words, and stems where endings vary.  How far a hit can be trusted depends on its
 kind, right or misspelled, plain or inside a quotation, and is learned from the
-same documents.  Every document is then scored over its whole text.
+same documents.  Every document is then scored by the worst passage of its whole
+text, so that harmless text around abuse doesn't hide it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +32,14 @@ CONTEXT = 80  # characters around a hit in which a quotation may open and close
 EXPECTED_TRUST = (1.0, 0.7, 0.3, 0.2)  # right, misspelled, then both inside a quotation
 MOST_TOXIC = 0.12  # share of toxic documents taken for granted at most; labelled ones often hold more than the corpus
 TOXIC_FROM = 0.3
+PASSAGE_WORDS = 100
+WORD = re.compile(r"[^\W_]+")
 
 
 @dataclass
 class Scorer:
     """``evidence`` of each term in log odds a hit, the share of it that each kind of hit keeps, and the
-    odds lost with every word, since a toxic text would have shown more hits in it."""
+    odds lost with every word of a passage, since a toxic one would have shown more hits in it."""
 
     automaton: Automaton
     evidence: np.ndarray
@@ -44,12 +48,26 @@ class Scorer:
     prior: float
 
     def score(self, text: bytes) -> tuple[float, int]:
-        """The chance that a text is toxic, and the number of its hits."""
-        hits, words = found_terms(text, self.automaton)
-        odds = self.prior - self.lost_a_word * words + sum(self.evidence[term] * self.trust[kind] for term, kind in hits)
+        """The chance that the worst passage of a text is toxic, and the number of hits in the whole text."""
+        hits, places, words = found_terms(text, self.automaton)
+        worst = worst_passage([self.evidence[term] * self.trust[kind] for term, kind in hits], places)
+        odds = self.prior - self.lost_a_word * min(words, PASSAGE_WORDS) + worst
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds)))), len(hits)
 
 
+def worst_passage(evidence: list[float], places: list[int]) -> float:
+    """The most evidence within PASSAGE_WORDS words; ``places`` are the numbers of the words that gave it, in order."""
+    most = held = 0.0
+    first = 0
+    for found, place in zip(evidence, places):
+        held += found
+        while places[first] <= place - PASSAGE_WORDS:
+            held -= evidence[first]
+            first += 1
+        most = max(most, held)
+    return most
+
+
 def chosen_terms(holders: dict[str, set[int]], ratios: dict[str, float]) -> list[str]:
     """Terms that together explain the toxic documents holding them, the most telling first."""
     explained: dict[int, int] = defaultdict(int)
@@ -75,19 +93,42 @@ def quoted(text: str, at: int) -> bool:
     return sum(before.count(q) for q in QUOTES) % 2 == 1 and any(q in after for q in QUOTES)
 
 
-def found_terms(text: bytes, automaton: Automaton) -> tuple[list[tuple[int, int]], int]:
-    """Each hit as its term and kind (see EXPECTED_TRUST), and the number of words in the text.
+def found_terms(text: bytes, automaton: Automaton) -> tuple[list[tuple[int, int]], list[int], int]:
+    """Each hit as its term and kind (see EXPECTED_TRUST), the numbers of the words hit, and how many words the text has.
 
     Of a word repeated over and over, as in junk text, one hit counts.
     """
     string = text.decode("utf-8", "replace")
     reports, places, words = find_terms(string, automaton)
     hits = [
-        (report // 2, report % 2 + 2 * quoted(string, at))
+        (report // 2, report % 2 + 2 * quoted(string, at), at)
         for report, at, following in zip(reports, places, [*places[1:], len(string)])
         if not string.startswith(string[at:following], following)
     ]
-    return hits, words
+    starts = [word.start() for word in WORD.finditer(string)] if hits else []
+    return [hit[:2] for hit in hits], np.searchsorted(starts, [at for *_, at in hits]).tolist(), words
+
+
+def fitted_cut(odds: np.ndarray, toxic: np.ndarray, share: float, least: float) -> float:
+    """The odds above ``least`` from which texts count as toxic at the least cost, if ``share`` of all texts are toxic.
+
+    Costs are those for which a chance of TOXIC_FROM is the right limit; its odds stay where no others do better.
+    """
+    usual = log_odds(TOXIC_FROM)
+    if toxic.all() or not toxic.any():
+        return usual
+    values = np.unique(odds)
+    cuts = np.append((values[1:] + values[:-1]) / 2, usual)
+    cuts = cuts[cuts > least]
+    bad, good = np.sort(odds[toxic]), np.sort(odds[~toxic])
+    missed = np.searchsorted(bad, cuts) / len(bad)
+    flagged = 1 - np.searchsorted(good, cuts) / len(good)
+    cost = (1 - TOXIC_FROM) * share * missed + TOXIC_FROM * (1 - share) * flagged
+    return float(cuts[np.lexsort([np.abs(cuts - usual), cost.round(9)])[0]])
+
+
+def log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
@@ -127,10 +168,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
         for kind, expected in enumerate(EXPECTED_TRUST)
     ]
     hits = sum(rows[t]["in_toxic"] for t in terms) / (toxic_words + 1), sum(rows[t]["uses"] - rows[t]["in_toxic"] for t in terms) / (all_words - toxic_words + 1)
-    return Scorer(
+    prior = min(math.log((toxic + 0.5) / (total - toxic + 0.5)), log_odds(MOST_TOXIC))
+    scorer = Scorer(
         automaton, np.log([rows[t]["ratio"] for t in terms]), np.minimum(1, np.array(shares) / shares[0]),
-        max(0.0, hits[0] - hits[1]), min(math.log((toxic + 0.5) / (total - toxic + 0.5)), math.log(MOST_TOXIC / (1 - MOST_TOXIC))),
+        max(0.0, hits[0] - hits[1]), prior,
     )
+    rated = [(log_odds(row["score"]), row["toxic"] == 1) for row in score(sample, scorer, ["toxic"]).collect()]
+    odds, marks = np.array([x for x, _ in rated]), np.array([x for _, x in rated], dtype=bool)
+    return replace(scorer, prior=prior + log_odds(TOXIC_FROM) - fitted_cut(odds, marks, 1 / (1 + math.exp(-prior)), prior))
 
 
 def score(docs: DataFrame, scorer: Scorer, keep: list[str]) -> DataFrame:
