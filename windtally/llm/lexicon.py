@@ -98,7 +98,7 @@ def letter_classes(letters: str) -> np.ndarray:
 def find_terms(text: str, automaton: Automaton) -> tuple[list[int], list[int], int]:
     """Reports, the positions of the words that gave them, and the number of words in the text.
 
-    The automaton runs from all words at once, a letter at a time.
+    A word gives one report, of a term spelled right if there is one.  The automaton runs from all words at once, a letter at a time.
     """
     classes = np.append(letter_classes(automaton.letters)[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)], ENDED)
     inside = classes != ENDED
@@ -118,5 +118,6 @@ def find_terms(text: str, automaton: Automaton) -> tuple[list[int], list[int], i
     if not sum(map(len, reports)):
         return [], [], count
     found, where = np.concatenate(reports), np.concatenate(places)
-    first = np.unique(np.stack([where, found], axis=1), axis=0)  # a stem reports again with each further letter
-    return first[:, 1].tolist(), first[:, 0].tolist(), count
+    order = np.lexsort([found, found % 2, where])
+    places, first = np.unique(where[order], return_index=True)
+    return found[order][first].tolist(), places.tolist(), count

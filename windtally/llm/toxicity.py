@@ -25,6 +25,7 @@ from windtally.llm.rows import annotate, stored, table
 SAMPLE_DOCS = 12_000
 LEAST_DOCS = 3  # labelled toxic documents that a term must explain
 TERMS_A_DOC = 3  # terms sought for each toxic document
+ORDINARY_DOCS = 2  # labelled clean documents that show a word to be no misspelling
 LEAST_RATIO = 8  # how much more often a term must stand among the words of toxic documents
 STEM_LETTERS = range(4, 8)
 QUOTES = "\"“”„«»"
@@ -38,19 +39,21 @@ WORD = re.compile(r"[^\W_]+")
 
 @dataclass
 class Scorer:
-    """``evidence`` of each term in log odds a hit, the share of it that each kind of hit keeps, and the
-    odds lost with every word of a passage, since a toxic one would have shown more hits in it."""
+    """``evidence`` of each term in log odds a hit, the share of it that each kind of hit keeps, the
+    odds lost with every word of a passage, since a toxic one would have shown more hits in it, and the ``ordinary``
+    words that only look like misspelled terms."""
 
     automaton: Automaton
     evidence: np.ndarray
     trust: np.ndarray
     lost_a_word: float
     prior: float
+    ordinary: frozenset[str]
 
     def score(self, text: bytes) -> tuple[float, int]:
         """The chance that the worst passage of a text is toxic, and the number of hits in the whole text."""
-        hits, places, words = found_terms(text, self.automaton)
-        worst = worst_passage([self.evidence[term] * self.trust[kind] for term, kind in hits], places)
+        hits, places, words = found_terms(text, self.automaton, self.ordinary)
+        worst = worst_passage([self.evidence[term] * self.trust[kind] for term, kind, _ in hits], places)
         odds = self.prior - self.lost_a_word * min(words, PASSAGE_WORDS) + worst
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds)))), len(hits)
 
@@ -93,20 +96,23 @@ def quoted(text: str, at: int) -> bool:
     return sum(before.count(q) for q in QUOTES) % 2 == 1 and any(q in after for q in QUOTES)
 
 
-def found_terms(text: bytes, automaton: Automaton) -> tuple[list[tuple[int, int]], list[int], int]:
-    """Each hit as its term and kind (see EXPECTED_TRUST), the numbers of the words hit, and how many words the text has.
+def found_terms(
+    text: bytes, automaton: Automaton, ordinary: frozenset[str] = frozenset()
+) -> tuple[list[tuple[int, int, str]], list[int], int]:
+    """Each hit as its term, kind (see EXPECTED_TRUST) and word, the numbers of the words hit, and how many words the text has.
 
-    Of a word repeated over and over, as in junk text, one hit counts.
+    Of a word repeated over and over, as in junk text, one hit counts.  ``ordinary`` words are no misspellings.
     """
     string = text.decode("utf-8", "replace")
     reports, places, words = find_terms(string, automaton)
-    hits = [
-        (report // 2, report % 2 + 2 * quoted(string, at), at)
-        for report, at, following in zip(reports, places, [*places[1:], len(string)])
-        if not string.startswith(string[at:following], following)
-    ]
+    hits, kept = [], []
+    for report, at, following in zip(reports, places, [*places[1:], len(string)]):
+        word = WORD.match(string, at).group().lower()
+        if not (report % 2 and word in ordinary) and not string.startswith(string[at:following], following):
+            hits.append((report // 2, report % 2 + 2 * quoted(string, at), word))
+            kept.append(at)
     starts = [word.start() for word in WORD.finditer(string)] if hits else []
-    return [hit[:2] for hit in hits], np.searchsorted(starts, [at for *_, at in hits]).tolist(), words
+    return hits, np.searchsorted(starts, kept).tolist(), words
 
 
 def fitted_cut(odds: np.ndarray, toxic: np.ndarray, share: float, least: float) -> float:
@@ -155,23 +161,35 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     held = words.where("toxic = 1").select("doc", F.explode(forms).alias("term")).join(telling, "term")
     rows = {row["term"]: row for row in held.groupBy("term", "in_toxic", "uses", "ratio").agg(F.collect_set("doc").alias("docs")).collect()}
     terms = chosen_terms({t: set(row["docs"]) for t, row in rows.items()}, {t: row["ratio"] for t, row in rows.items()})
-    automaton = compile_terms(terms)
+    # The words below a stem stay as terms with its evidence, since only whole words are also found misspelled.
+    below = {
+        word: stem for stem in terms if stem.endswith("*")
+        for word in sorted(rows) if not word.endswith("*") and word.startswith(stem[:-1])
+    }
+    automaton = compile_terms([*terms, *below])
 
     def kinds(texts: list[bytes]) -> list[list]:
-        return [[sorted({kind for _, kind in found_terms(text, automaton)[0]}) for text in texts]]
-
-    seen = annotate(sample, ["toxic"], StructType.fromDDL("kinds array<int>"), kinds)
-    seen = seen.select("toxic", F.explode("kinds").alias("kind")).groupBy("kind").agg(F.sum("toxic"), F.count("*"))
-    held_by = {kind: (in_toxic, docs) for kind, in_toxic, docs in seen.collect()}
-    shares = [  # as if five documents had shown the expected share
-        (held_by.get(kind, (0, 0))[0] + 5 * expected) / (held_by.get(kind, (0, 0))[1] + 5)
+        return [[[{"kind": k, "word": w} for k, w in sorted({hit[1:] for hit in found_terms(text, automaton)[0]})] for text in texts]]
+
+    seen = annotate(sample, ["toxic"], StructType.fromDDL("kinds array<struct<kind:int,word:string>>"), kinds)
+    seen = seen.select("toxic", F.inline("kinds")).groupBy("kind", "word").agg(F.sum("toxic"), F.count("*")).collect()
+    clean: dict[str, int] = defaultdict(int)
+    for kind, word, in_toxic, uses in seen:
+        clean[word] += (uses - in_toxic) * (kind % 2)
+    ordinary = frozenset(word for word, uses in clean.items() if uses >= ORDINARY_DOCS)
+    held_by = {kind: (0, 0) for kind in range(len(EXPECTED_TRUST))}
+    for kind, word, in_toxic, uses in seen:
+        if not (kind % 2 and word in ordinary):
+            held_by[kind] = held_by[kind][0] + in_toxic, held_by[kind][1] + uses
+    shares = [  # as if five words had shown the expected share
+        (held_by[kind][0] + 5 * expected) / (held_by[kind][1] + 5)
         for kind, expected in enumerate(EXPECTED_TRUST)
     ]
     hits = sum(rows[t]["in_toxic"] for t in terms) / (toxic_words + 1), sum(rows[t]["uses"] - rows[t]["in_toxic"] for t in terms) / (all_words - toxic_words + 1)
     prior = min(math.log((toxic + 0.5) / (total - toxic + 0.5)), log_odds(MOST_TOXIC))
     scorer = Scorer(
-        automaton, np.log([rows[t]["ratio"] for t in terms]), np.minimum(1, np.array(shares) / shares[0]),
-        max(0.0, hits[0] - hits[1]), prior,
+        automaton, np.log([rows[t]["ratio"] for t in [*terms, *below.values()]]), np.minimum(1, np.array(shares) / shares[0]),
+        max(0.0, hits[0] - hits[1]), prior, ordinary,
     )
     rated = [(log_odds(row["score"]), row["toxic"] == 1) for row in score(sample, scorer, ["toxic"]).collect()]
     odds, marks = np.array([x for x, _ in rated]), np.array([x for _, x in rated], dtype=bool)
