@@ -11,8 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 
 DIMENSIONS = 32
-LEAF_WORDS = 4
-STEP_QUERIES = 4096
+LEAF_WORDS = 8
+STEP_QUERIES = 2048
+
+# A 16-bit checksum of the counts: most words of a leaf are ruled out by it, before their counts are compared.
+_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 16, DIMENSIONS).astype(np.uint16)
 
 # a-z have a count each; the accented letters share the other six.
 _LETTER = np.array([c - 97 if 97 <= c <= 122 else 26 + c % 6 for c in range(256)])
@@ -32,6 +35,18 @@ def letter_counts(letters: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _checksums(counts: np.ndarray) -> np.ndarray:
+    return (counts.astype(np.uint16) * _WEIGHTS).sum(axis=1, dtype=np.uint16)
+
+
+def _possible_changes(more: int, fewer: int) -> np.ndarray:
+    """Which checksum differences at most one letter more (if any may be) and one less can make."""
+    up, down = (np.append(_WEIGHTS * np.uint16(allowed), np.uint16(0)) for allowed in (more, fewer))
+    possible = np.zeros(1 << 16, dtype=bool)
+    possible[np.subtract.outer(up, down)] = True
+    return possible
+
+
 class LetterTree:
     """A k-d tree, split where the counts differ most until ``leaf_words`` or fewer words are left, or equal ones."""
 
@@ -59,6 +74,7 @@ class LetterTree:
                 nodes[parent][side] = number
         self.nodes = np.array(nodes, dtype=np.int64).reshape(-1, 6)
         self.rows = np.concatenate(leaves)
+        self.checksums = _checksums(counts)[self.rows]
         self.sizes = np.array([len(leaf) for leaf in leaves])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -84,13 +100,15 @@ class LetterTree:
         return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (query, node)
 
     def near(self, queries: np.ndarray, more: int, fewer: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query, word of the tree) whose counts differ by no more than that, in bounded portions."""
+        """Pairs (query, word of the tree) whose counts differ by no more than that (0 or 1 each), in bounded portions."""
+        possible, checksums = _possible_changes(more, fewer), _checksums(queries)
         for start in range(0, len(queries), STEP_QUERIES):
             query, leaf = self.leaves(queries[start : start + STEP_QUERIES], more, fewer)
             sizes = self.sizes[leaf]
             query = np.repeat(query + start, sizes)
             places = np.repeat(self.starts[leaf] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(query))
-            word = self.rows[places]
+            likely = possible[self.checksums[places] - checksums[query]]
+            query, word = query[likely], self.rows[places[likely]]
             change = self.counts[word] - queries[query]
             fits = (np.maximum(change, 0).sum(axis=1) <= more) & (np.maximum(-change, 0).sum(axis=1) <= fewer)
             yield query[fits], word[fits]

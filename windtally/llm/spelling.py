@@ -33,7 +33,7 @@ LEAST_LETTERS, LEAST_COUNT = 7, 2
 FORM_RATIO = 10
 CELL_WORDS, CELL_BYTES = 50_000, 32 << 20
 SAMPLED_WORDS = 2_000  # for each cell; a length is sampled to find its cells, never to leave words out
-HELD_WORDS = 500_000  # distinct words that a task counts before it hands them on
+HELD_WORDS = 200_000  # distinct words that a task counts before it hands them on
 
 _COUNTS = "word string, n bigint"
 
