@@ -22,7 +22,6 @@ from windtally.llm.token_rollups import commit_batch, create_rollup, signed, tok
 
 def ids_of(text: str | None) -> np.ndarray:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
 
 

@@ -25,9 +25,9 @@ def tokenizer_folder(folder: str | None = None) -> str:
 def encoder(folder: str, vocabulary: str = VOCABULARY) -> Callable[[bytes], np.ndarray]:
     """A function from UTF-8 text to its ids (uint32), loaded once per Python process.
 
-    The ids are those of ``<vocabulary>.json`` without special tokens: strings such as
-    ``<|endoftext|>`` inside a text are ordinary text.  Latin text takes the faster rank
-    file of the same vocabulary; any other text takes the JSON file itself.
+    The ids are those that ``<vocabulary>.json`` gives as it stands, with no special tokens added;
+    the string of a special token in a text gives that token's id.  Latin text without such
+    strings takes the faster rank file of the same vocabulary; any other text takes the JSON file itself.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -37,11 +37,11 @@ def encoder(folder: str, vocabulary: str = VOCABULARY) -> Callable[[bytes], np.n
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(vocabulary, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     exact = Tokenizer.from_file(os.path.join(folder, f"{vocabulary}.json"))
-    exact.encode_special_tokens = True
+    special = [token.content for token in exact.get_added_tokens_decoder().values()]
 
     def encode(text: bytes) -> np.ndarray:
         string = text.decode("utf-8", "replace")
-        if LATIN.fullmatch(string):
+        if LATIN.fullmatch(string) and not any(token in string for token in special):
             return fast.encode_to_numpy(string, disallowed_special=())
         return np.array(exact.encode(string, add_special_tokens=False).ids, dtype=np.uint32)
 
