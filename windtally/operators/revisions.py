@@ -47,7 +47,7 @@ _FIRINGS = "city string, window_end bigint, pane_index int, fired_at bigint, dis
 
 
 @dataclass
-class _Window:
+class WindowFold:
     """What has to be known of a window's arrivals so far to tell its next firings."""
 
     city: str | None
@@ -57,6 +57,7 @@ class _Window:
     opened: int | None = None  # arrival that scheduled it
     owes_on_time: bool = False  # an entry came before the end, and no firing at the end yet
     fired: int = 0
+    settled: int | None = None  # last arrival or firing: earlier arrivals would change what was told
 
     def add(self, arrival: int, total: int, policy: WindowPolicy) -> None:
         if self.pending is None:
@@ -66,6 +67,7 @@ class _Window:
             else:
                 self.pending = min(arrival + max(policy.late_ms, 1), self.end + policy.lateness_ms)
         self.total += total
+        self.settled = arrival
         self.owes_on_time |= arrival < self.end
 
     def due(self, now: float) -> Iterator[tuple]:
@@ -79,6 +81,7 @@ class _Window:
     def _fire(self, at: int, opened: int | None) -> tuple:
         self.owes_on_time &= at != self.end
         self.fired += 1
+        self.settled = at
         return self.city, self.end, self.fired - 1, at, self.total, opened
 
 
@@ -91,16 +94,16 @@ def _fold_firings(batches: Iterator[pa.RecordBatch], policy: WindowPolicy, schem
             if window is None or end != window.end or city != window.city:
                 if window is not None:
                     rows += window.due(math.inf)
-                window = _Window(city, end)
+                window = WindowFold(city, end)
             rows += window.due(arrival)
             window.add(arrival, total, policy)
         if rows:
-            yield _record_batch(rows, schema)
+            yield record_batch(rows, schema)
     if window is not None:
-        yield _record_batch([*window.due(math.inf)], schema)
+        yield record_batch([*window.due(math.inf)], schema)
 
 
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 

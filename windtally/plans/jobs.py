@@ -216,7 +216,7 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_posts_into(spark: SparkSession, folder: str, table_path: str, batch_id: int = 0) -> DataFrame:
     """Apply the stored result posts as one batch to the keyed result table at ``table_path``."""
-    table = BatchTable(table_path)
+    table = BatchTable(table_path, ["city", "time"], "post_id")
     apply_posts(_posts(spark, folder), table, batch_id)
     return current_results(spark, table)
 

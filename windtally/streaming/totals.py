@@ -1,14 +1,10 @@
 """Window totals stage: stream entries into per-city window totals.
 
-Counted entries (arrival before the window's lateness limit) are summed in
-Spark's state store keyed by ``(city, label)``; every micro-batch upserts the
-changed totals into a :class:`SlicedBatchTable`, which resolves the latest
-total per key.  Because each emitted total is the full sum so far, replaying or
-re-splitting the input never double counts.
-
-The lateness rule alone decides what counts.  Entries may reach the stream in
-any order and with any event time, so no watermark frees the totals: they stay
-in the state store, which RocksDB keeps on disk, one small row per window.
+Every micro-batch sums its own counted entries (arrival before the window's
+lateness limit) per ``(city, label)`` and adds these sums to a
+:class:`SlicedBatchTable`.  Readers add up the sums of all batches, so the stage
+holds no state, and a replayed batch replaces its own sums.  Entries may reach the
+stream in any order and with any event time.
 """
 
 from __future__ import annotations
@@ -20,22 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windtally.functions.timecols import arrival_class, is_counted, with_window
-from windtally.operators.results import latest_results, pivot_report, REPORT_CITIES
+from windtally.operators.results import pivot_report, REPORT_CITIES
+from windtally.operators.windows import window_totals
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
 from windtally.streaming.sinks import BatchTable, SlicedBatchTable, start
 
 
-def window_total_updates(entries: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Streaming aggregate of counted distance per city and window label."""
-    return (
-        with_window(entries.select("city", "time", "distance", "arrival"), policy)
-        .where(is_counted("arrival", "window_end", policy.lateness_ms))
-        .groupBy("city", "label")
-        .agg(F.sum(F.col("distance").cast("bigint")).alias("distance"))
-        .select("city", F.col("label").alias("time"), "distance")
-    )
-
-
 def start_window_totals(
     entries: DataFrame,
     table: SlicedBatchTable,
@@ -44,36 +30,30 @@ def start_window_totals(
     after_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the totals stage; ``after_batch`` sees each batch's changed totals."""
+    """Start the totals stage; ``after_batch`` sees the sums that each batch added."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        added = window_totals(batch, policy).persist()
         try:
-            table.write(batch, batch_id, "time", "city")
+            table.write(added, batch_id, "time", "city")
             if after_batch is not None:
-                after_batch(batch, batch_id)
+                after_batch(added, batch_id)
         finally:
-            batch.unpersist()
-
-    return start(
-        window_total_updates(entries, policy),
-        checkpoint,
-        output_mode="update",
-        each_batch=each_batch,
-        available_now=available_now,
-    )
+            added.unpersist()
+
+    return start(entries, checkpoint, each_batch=each_batch, available_now=available_now)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_results(rows, order="batch_id").select("city", "time", "distance")
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("city", "time").agg(F.sum("distance").alias("distance"))
 
 
 def current_totals(spark: SparkSession, table: SlicedBatchTable) -> DataFrame:
-    """The result table: the latest total per ``(city, time)``."""
+    """The result table: the total per ``(city, time)``."""
     rows = table.read(spark)
     if rows is None:
         return spark.createDataFrame([], "city string, time bigint, distance bigint")
-    return _latest(rows)
+    return _summed(rows)
 
 
 def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT_CITIES):
@@ -90,7 +70,7 @@ def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT
         rows = totals.read(spark, sorted(r.slice for r in touched))
         if rows is None:
             return
-        current = _latest(rows.join(times, "time", "left_semi"))
+        current = _summed(rows.join(times, "time", "left_semi"))
         report.write(pivot_report(current, cities), batch_id)
 
     return refresh
@@ -98,9 +78,7 @@ def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT
 
 def current_report(spark: SparkSession, report: BatchTable, cities=REPORT_CITIES) -> DataFrame:
     """The live report: per time the row of the latest batch that refreshed it."""
-    rows = report.read(spark, "time bigint, " + ", ".join(f"`{city}` bigint" for city in cities))
-    latest = rows.groupBy("time").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["time", "batch_id"]).select("time", *cities)
+    return report.current(spark, "time bigint, " + ", ".join(f"`{city}` bigint" for city in cities)).select("time", *cities)
 
 
 def start_dropped_quarantine(
@@ -134,11 +112,7 @@ def start_late_monitor(
 
 
 def current_hourly_counts(spark: SparkSession, table: BatchTable) -> DataFrame:
-    rows = table.read(spark, "hour timestamp, class string, entries bigint, distance bigint")
-    return rows.groupBy("hour", "class").agg(
-        F.max_by("entries", "batch_id").alias("entries"),
-        F.max_by("distance", "batch_id").alias("distance"),
-    )
+    return table.current(spark, "hour timestamp, class string, entries bigint, distance bigint").select("hour", "class", "entries", "distance")
 
 
 def dropped_entries(spark: SparkSession, out_path: str) -> DataFrame:

@@ -37,5 +37,5 @@ def start_result_upsert(
 
 def current_results(spark: SparkSession, table: BatchTable, order: str = "post_id") -> DataFrame:
     """The result table: per key the post with the largest receipt order."""
-    rows = table.read(spark).drop("batch_id")
-    return latest_results(rows, order).select("city", "time", "distance", order)
+    rows = table.read(spark, f"city string, time bigint, distance bigint, {order} bigint")
+    return latest_results(rows.drop("batch_id"), order).select("city", "time", "distance", order)
