@@ -25,7 +25,7 @@ ENTRY_ROWS = [
     (7, "Nelk", 60, 60, 100),
     (8, "Nelk", 59.999, 60, 1),
     (9, "Nelk", 25, 100, 60),
-    (10, "Poznan", 30, 130, 55),
+    (10, "Poznel", 30, 130, 55),
     (11, "Kestra", 135, 135, 3),
     (12, "Nelk", 39, 239.999, 7),
     (13, "Nelk", 40, 240, 100),
@@ -47,7 +47,7 @@ EXPECTED_REVISIONS = [
     ("Nelk", 59.999, 4, "LATE", 240, 93),
     ("Varnholt", 59.999, 0, "EARLY", 20, 50),
     ("Varnholt", 59.999, 1, "ON_TIME", 60, 50),
-    ("Poznan", 59.999, 0, "LATE", 184, 55),
+    ("Poznel", 59.999, 0, "LATE", 184, 55),
     ("Nelk", 119.999, 0, "EARLY", 72, 100),
     ("Nelk", 119.999, 1, "ON_TIME", 120, 100),
     ("Kestra", 179.999, 0, "EARLY", 147, 3),
@@ -56,11 +56,11 @@ EXPECTED_REVISIONS = [
     ("Varnholt", 299.999, 1, "ON_TIME", 300, 8),
 ]
 
-REPORT_CITIES = ("Nelk", "Varnholt", "Poznan")
+REPORT_CITIES = ("Nelk", "Varnholt", "Poznel")
 
 # The report of the revisions above, as the gateway renders it.
 EXPECTED_REPORT_PAGE = [
-    "Czas                                      Nelk        Varnholt          Poznan",
+    "Czas                                      Nelk        Varnholt          Poznel",
     "2024-01-01T00:00:59.999Z                    93              50              55",
     "2024-01-01T00:01:59.999Z                   100               0               0",
     "2024-01-01T00:02:59.999Z                     0               0               0",

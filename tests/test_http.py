@@ -40,22 +40,6 @@ def test_io_errors_become_rows_not_job_failures(spark):
     assert not r.delivered and r.status is None and "refused" in r.error
 
 
-def test_streamed_revisions_are_posted_once_per_row(spark, scratch):
-    from windtally.streaming.delivery import start_result_delivery
-    from windtally.streaming.sinks import BatchTable, run_until_caught_up
-
-    folder = f"{scratch}/revisions"
-    rows = [("Nelk", 59999, d) for d in (10, 17, 25)] + [("Down", 119999, 3)]
-    spark.createDataFrame(rows, "city string, time bigint, distance bigint").write.parquet(folder)
-    stream = spark.readStream.schema("city string, time bigint, distance bigint").parquet(folder)
-    outcomes = BatchTable(f"{scratch}/outcomes")
-    run_until_caught_up(
-        start_result_delivery(stream, outcomes, f"{scratch}/cp", "http://example.invalid/result", recording_transport)
-    )
-    got = sorted((r.city, r.distance, r.delivered) for r in outcomes.read(spark).collect())
-    assert got == [("Down", 3, False), ("Nelk", 10, True), ("Nelk", 17, True), ("Nelk", 25, True)]
-
-
 def recovering_transport(url):
     """The first five posts of each task fail to connect, later ones get through."""
     posts = []

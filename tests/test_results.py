@@ -13,7 +13,7 @@ from windtally.plans import jobs
 POSTS = [
     (1, "Nelk", 59999, 10),
     (2, "Nelk", 59999, 17),
-    (3, "Poznan", 179999, 4),
+    (3, "Poznel", 179999, 4),
     (4, "Nelk", 59999, 13),
     (5, "Kestra", 239999, 9),
     (6, "Varnholt", 59999, 50),

@@ -28,7 +28,7 @@ def test_window_totals_count_late_rows_and_drop_expired(spark):
     assert got == {
         ("Nelk", ms(59.999)): 93,
         ("Varnholt", ms(59.999)): 50,
-        ("Poznan", ms(59.999)): 55,
+        ("Poznel", ms(59.999)): 55,
         ("Nelk", ms(119.999)): 100,
         ("Kestra", ms(179.999)): 3,
         ("Varnholt", ms(299.999)): 8,

@@ -36,11 +36,6 @@ def window_end(time: str | Column, window_ms: int) -> Column:
     return F.try_add(window_start(time, window_ms), F.lit(window_ms).cast("bigint"))
 
 
-def window_label(time: str | Column, window_ms: int) -> Column:
-    """The result label of the window holding ``time``: its last millisecond."""
-    return window_end(time, window_ms) - F.lit(1).cast("bigint")
-
-
 def arrival_class(arrival: str | Column, end: str | Column, lateness_ms: int) -> Column:
     """``on_time`` before the window end, ``late`` within the lateness, else ``dropped``.
 

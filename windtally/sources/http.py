@@ -5,14 +5,16 @@ partition, so the driver never sees the rows.  A non-2xx status or an I/O
 error marks the row undelivered instead of failing the job; a retried task
 may send its rows again, and consumers replace results by key, so a resend
 is harmless.  ``transport`` can be swapped (for tests or other protocols): it
-is called once per partition with the URL and returns a function posting one
+is called once per connection with the URL and returns a function posting one
 body and returning ``(status, error)``.
 """
 
 from __future__ import annotations
 
 import http.client
+import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -22,6 +24,9 @@ from pyspark.sql import types as T
 
 from windtally.functions.jsoncols import entry_json
 
+# Posts that a task keeps in flight, one for each of its connections.
+IN_FLIGHT = 8
+
 # Endpoint the gateway receives results on.
 DEFAULT_RESULT_URL = "http://localhost:8080/result"
 
@@ -65,6 +70,9 @@ def post_results(
 ) -> DataFrame:
     """POST every row's ``{"city","time","distance"}`` body; returns each row with its outcome.
 
+    A task posts over IN_FLIGHT connections at once.  Rows of one ``(city, time)`` share a connection and go
+    out in their order, so that a slow answer holds back only the keys of its connection.
+
     Output: the input columns plus ``body``, ``status`` (HTTP status or null),
     ``delivered`` (2xx) and ``error``.
     """
@@ -77,9 +85,18 @@ def post_results(
     )
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        post = transport(url)
+        posts = [transport(url) for _ in range(IN_FLIGHT)]
+
+        def post_lane(lane: int, bodies: list[tuple[int, str]]) -> list[tuple[int, tuple[int | None, str | None]]]:
+            return [(row, posts[lane](body)) for row, body in bodies]
+
         for pdf in batches:
-            outcomes = [post(body) for body in pdf["body"]]
+            lanes: list[list[tuple[int, str]]] = [[] for _ in posts]
+            for row, (city, time, body) in enumerate(zip(pdf["city"], pdf["time"], pdf["body"])):
+                lanes[zlib.crc32(f"{time} {city}".encode()) % len(lanes)].append((row, body))
+            with ThreadPoolExecutor(len(lanes)) as pool:
+                told = dict(pair for lane in pool.map(post_lane, range(len(lanes)), lanes) for pair in lane)
+            outcomes = [told[row] for row in range(len(pdf))]
             pdf = pdf.copy()
             pdf["status"] = pd.array([s for s, _ in outcomes], dtype="Int32")
             pdf["delivered"] = [s is not None and 200 <= s < 300 for s, _ in outcomes]

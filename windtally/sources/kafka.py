@@ -1,4 +1,4 @@
-"""The entry topic: Kafka records read and written with Spark's Kafka connector.
+"""The entry topic, read with Spark's Kafka connector.
 
 Records have Kafka's source schema (``key, value, topic, partition, offset,
 timestamp, timestampType``); the value is one JSON entry and the key is never
@@ -9,10 +9,6 @@ landed topic can be replayed through exactly the same decode path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from windtally.sources.landed import read_landed_stream
-from windtally.sources.tables import TOPIC_RECORDS
 
 
 def read_topic(
@@ -34,29 +30,3 @@ def read_topic(
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
-
-
-def read_landed_topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream a topic landed as Parquet files in the record schema."""
-    return read_landed_stream(spark, path, TOPIC_RECORDS, max_files_per_trigger)
-
-
-def as_publish_records(df: DataFrame, value: str, topic: str) -> DataFrame:
-    """Rows shaped for Kafka's sink: a null key, the value text and the topic."""
-    return df.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.col(value).alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-
-
-def publish(df: DataFrame, servers: str, topic: str, value: str = "value") -> None:
-    """Write each row's ``value`` to ``topic`` with a null key (at-least-once)."""
-    (
-        as_publish_records(df, value, topic)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .save()
-    )

@@ -1,11 +1,10 @@
 """Delivery stage: POST every streamed revision to the result endpoint.
 
-Each micro-batch is posted from the executors (one connection per
-partition, see :func:`windtally.sources.http.post_results`) and the outcome
-of every row is written to the batch's own folder of a :class:`BatchTable`,
-so failed deliveries are data that can be retried or audited.  A replayed
-batch posts its rows again; the endpoint replaces results by key, so a
-resend is harmless.
+The new and changed revisions of each micro-batch are posted from the executors
+(see :func:`windtally.sources.http.post_results`) and the outcome of every row is
+written to a :class:`BatchTable`, so failed deliveries are data that can be retried
+or audited.  A replayed batch posts its rows again; the endpoint replaces results by
+key, so a resend is harmless.
 """
 
 from __future__ import annotations
@@ -14,27 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from windtally.functions.jsoncols import entry_json
 from windtally.sources.http import DEFAULT_RESULT_URL, Poster, http_transport, post_results
-from windtally.streaming.sinks import BatchTable, start
-
-
-def start_result_delivery(
-    results: DataFrame,
-    outcomes: BatchTable,
-    checkpoint: str,
-    url: str = DEFAULT_RESULT_URL,
-    transport: Callable[[str], Poster] = http_transport,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start posting a stream of ``city, time, distance`` rows; outcomes go to ``outcomes``."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes.write(post_results(batch, url, transport), batch_id)
-
-    return start(results, checkpoint, each_batch=each_batch, available_now=available_now)
+from windtally.streaming.sinks import BatchTable
 
 
 def revision_poster(
