@@ -3,7 +3,8 @@
 Documents, each closed by id 0, are joined and cut into sequences of equal length.
 A keyed Feistel permutation gives every sequence its slot in the global order,
 without a sort over random numbers or a stored shuffle: the same key gives the same
-order again.  Shards hold consecutive slots at a fixed stride, so slot s stands at
+stored sequences the same order again.  Documents read in other partitions are cut into
+other sequences, so a training run reads the shards stored for it.  Shards hold consecutive slots at a fixed stride, so slot s stands at
 byte ``(s - first_slot) * stride`` of its shard.
 """
 
@@ -118,9 +119,12 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY, shard_sequence
     return ordered.mapInArrow(join, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, payload binary")
 
 
-def sequences_from(shards: DataFrame, slot: int = 0) -> DataFrame:
-    """slot and ids of the stored sequences from ``slot`` on; shards before it aren't read."""
-    left = shards.where(F.col("first_slot") + F.col("n_sequences") > slot)
+def sequences_from(shards: DataFrame, slot: int = 0, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """slot and ids of the stored sequences from ``slot`` on.
+
+    ``shard_sequences`` is the most that a shard holds; the scan skips row groups whose shards all end before ``slot``.
+    """
+    left = shards.where(F.col("first_slot") > F.lit(slot - shard_sequences).cast("bigint"))
     each = left.select("first_slot", "stride", "payload", F.posexplode(F.sequence(F.lit(1), F.col("n_sequences"))).alias("i", "nth"))
     ids = F.substring("payload", (F.col("i") * F.col("stride") + 1).cast("int"), F.col("stride").cast("int"))
     return each.select((F.col("first_slot") + F.col("i")).alias("slot"), ids.alias("ids")).where(F.col("slot") >= slot)
