@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("arrived_entries", "topic_records", "entry_bodies", "result_posts", "delivery_attempts")
+TABLES = ("arrived_entries", "topic_records", "entry_bodies", "result_posts", "delivery_attempts", "landed_entries")
 
 
 def _norm(v):

@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the tables
 (``arrived_entries.parquet``, ``topic_records.parquet``,
 ``entry_bodies.parquet``, ``result_posts.parquet``,
-``delivery_attempts.parquet``) and returns a lazy
+``delivery_attempts.parquet``, ``landed_entries.parquet``) and returns a lazy
 DataFrame; nothing is collected.  Jobs set the session time zone to UTC so
 that timestamps and labels read the same on every machine.
 """
@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.operators import audits, deliveries, entries, results, revisions, windows
+from windtally.operators import audits, capacity, deliveries, entries, results, revisions, windows
 from windtally.policy import COMPARED_POLICIES, DEFAULT_POLICY, HOURLY_POLICY, WindowPolicy
 from windtally.session import run_folder, use_utc
 from windtally.sources.result_table import ResultTable
@@ -377,3 +377,14 @@ def window_policy_comparison(
 ) -> DataFrame:
     """Revisions posted and entries dropped under each of several window policies."""
     return revisions.compare_policies(_entries(spark, folder), policies)
+
+
+def held_state_peaks(spark: SparkSession, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per arrival hour the most city windows and entries that the processor holds at once."""
+    return capacity.held_state_peaks(_entries(spark, folder), policy)
+
+
+def late_read_losses(spark: SparkSession, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """City windows whose published totals miss entries that were read too late, with the total to backfill."""
+    use_utc(spark)
+    return capacity.late_read_losses(tables.read_table(spark, folder, "landed_entries"), policy)

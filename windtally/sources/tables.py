@@ -59,12 +59,23 @@ DELIVERY_ATTEMPTS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Decoded entries with the time at which the stream could first read them.
+LANDED_ENTRIES = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("time", T.LongType()),
+    T.StructField("distance", T.IntegerType()),
+    T.StructField("arrival", T.LongType()),
+    T.StructField("landed", T.LongType()),
+])
+
 SCHEMAS = {
     "arrived_entries": ARRIVED_ENTRIES,
     "topic_records": TOPIC_RECORDS,
     "entry_bodies": ENTRY_BODIES,
     "result_posts": RESULT_POSTS,
     "delivery_attempts": DELIVERY_ATTEMPTS,
+    "landed_entries": LANDED_ENTRIES,
 }
 
 
