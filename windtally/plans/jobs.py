@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.operators import audits, capacity, deliveries, entries, results, revisions, windows
+from windtally.operators import audits, capacity, deliveries, entries, results, revisions, rewrites, windows
 from windtally.policy import COMPARED_POLICIES, DEFAULT_POLICY, HOURLY_POLICY, WindowPolicy
 from windtally.session import run_folder, use_utc
 from windtally.sources.result_table import ResultTable
@@ -388,3 +388,9 @@ def late_read_losses(spark: SparkSession, folder: str, policy: WindowPolicy = DE
     """City windows whose published totals miss entries that were read too late, with the total to backfill."""
     use_utc(spark)
     return capacity.late_read_losses(tables.read_table(spark, folder, "landed_entries"), policy)
+
+
+def revision_rewrites(spark: SparkSession, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per city window its revisions and how often they were corrected after they had been told."""
+    use_utc(spark)
+    return rewrites.revision_rewrites(tables.read_table(spark, folder, "landed_entries"), policy)
