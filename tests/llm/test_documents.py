@@ -113,6 +113,16 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_docs):
     }
 
 
+def test_components_around_busy_nodes(spark):
+    """Two nodes with thousands of links each, joined by one link, beside many pairs and a repeated link."""
+    hubs = [(5000, i) for i in range(2000, 4500)] + [(1, 10_000 + i) for i in range(2500)] + [(4499, 12_499)]
+    pairs = [(20_001 + 2 * i, 20_000 + 2 * i) for i in range(1500)]
+    links = spark.createDataFrame(hubs + pairs + pairs[:9] + [(7, 7)], "a bigint, b bigint")
+    found = {r.node: r.component for r in components(links).collect()}
+    expected = {node: 1 for link in hubs for node in link} | {node: pair[1] for pair in pairs for node in pair}
+    assert found == expected
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

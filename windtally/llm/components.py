@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from windtally.llm.rows import stored
 
 
-def _centred(links: DataFrame, upward: bool) -> DataFrame:
-    """Links each node's neighbours (only the larger or only the smaller ones) to the least of them and itself."""
+# A node with more than a thousandth of all links is busy.  There are fewer than 2 * BUSY_SHARE such nodes.
+BUSY_SHARE = 1000
+
+
+def _centred(links: DataFrame, upward: bool, count: int) -> DataFrame:
+    """Links each node's neighbours (only the larger or only the smaller ones) to the least of them and itself.
+
+    Of the ``count`` links, those of busy nodes stay in the tasks that read them, so that no task gets all links of a node.
+    """
     if upward:
         links = links.union(links.select("b", "a"))
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("centre"))
-    moved = links.join(least, "a").where(F.col("b") > F.col("a") if upward else F.lit(True))
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
+    least = least.select("a", F.least("a", "least").alias("centre"), (F.col("links") > count // BUSY_SHARE).alias("busy"))
+    busy = F.broadcast(least.where("busy").select("a", "centre"))
+    others = links.join(busy.select("a"), "a", "left_anti").join(least.where("not busy").select("a", "centre"), "a")
+    moved = links.join(busy, "a").union(others).where(F.col("b") > F.col("a") if upward else F.lit(True))
     moved = moved.select(F.col("b").alias("a"), F.col("centre").alias("b"))
-    return (moved if upward else moved.union(least)).where("a != b").distinct()
+    return (moved if upward else moved.union(least.select("a", "centre"))).where("a != b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,6 +43,6 @@ def components(links: DataFrame) -> DataFrame:
         if state[0] == 0 or state == before:
             break
         before = state
-        links = stored(_centred(_centred(links, upward=True), upward=False), "components")
+        links = stored(_centred(_centred(links, True, state[0]), False, state[0]), "components")
     centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
