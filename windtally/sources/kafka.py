@@ -1,8 +1,8 @@
 """The entry topic, read with Spark's Kafka connector.
 
 Records have Kafka's source schema (``key, value, topic, partition, offset,
-timestamp, timestampType``); the value is one JSON entry and the key is never
-set.  The same record shape is used when a topic is landed as Parquet, so a
+timestamp, timestampType, headers``); the value is one JSON entry and the key is
+never set.  The same record shape is used when a topic is landed as Parquet, so a
 landed topic can be replayed through exactly the same decode path.
 """
 
@@ -26,6 +26,7 @@ def read_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", "true")
     )
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -31,6 +31,15 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# The same with the headers that publishers set; null in topics that were landed without them.
+RECORDS_WITH_HEADERS = T.StructType([
+    *TOPIC_RECORDS.fields,
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+    ]))),
+])
+
 # Request bodies as the gateway received them.
 ENTRY_BODIES = T.StructType([
     T.StructField("body_id", T.LongType()),

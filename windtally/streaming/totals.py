@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windtally.functions.timecols import arrival_class, is_counted, with_window
-from windtally.operators.results import pivot_report, REPORT_CITIES
+from windtally.functions.timecols import arrival_class, iso_label, is_counted, with_window
+from windtally.functions.text import header_line, report_line
+from windtally.operators.results import pivot_report, REPORT_CITIES, write_report
 from windtally.operators.windows import window_totals
 from windtally.policy import DEFAULT_POLICY, WindowPolicy
 from windtally.streaming.sinks import BatchTable, SlicedBatchTable, start
@@ -56,11 +57,15 @@ def current_totals(spark: SparkSession, table: SlicedBatchTable) -> DataFrame:
     return _summed(rows)
 
 
-def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT_CITIES):
+DAY_MS = 86_400_000
+
+
+def report_refresher(totals: SlicedBatchTable, report: BatchTable, page: BatchTable | None = None, cities=REPORT_CITIES):
     """An ``after_batch`` hook that re-pivots only the report rows whose times changed.
 
     Only the slices of the changed times are read, so a refresh costs what
-    the batch touched, not the table's history.
+    the batch touched, not the table's history.  The text of ``page`` is
+    likewise laid out anew only for the UTC days of these times.
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
@@ -72,10 +77,28 @@ def report_refresher(totals: SlicedBatchTable, report: BatchTable, cities=REPORT
             return
         current = _summed(rows.join(times, "time", "left_semi"))
         report.write(pivot_report(current, cities), batch_id)
+        if page is not None:
+            day = F.floor(F.col("time") / DAY_MS)
+            days = [r.day for r in times.select(day.alias("day")).distinct().collect()]
+            page.write(page_parts(current_report(spark, report, cities).where(day.isin(days)), cities), batch_id)
 
     return refresh
 
 
+def page_parts(pivot: DataFrame, cities=REPORT_CITIES) -> DataFrame:
+    """The report's lines in time order, joined to one text per UTC day: ``day, text``."""
+    line = report_line(iso_label("time"), [F.col(city) for city in cities])
+    in_order = F.sort_array(F.collect_list(F.struct("time", line.alias("line"))))
+    return pivot.groupBy(F.floor(F.col("time") / DAY_MS).alias("day")).agg(F.array_join(in_order["line"], "\n").alias("text"))
+
+
+def write_page(spark: SparkSession, page: BatchTable, path: str, cities=REPORT_CITIES) -> None:
+    """Join the page's days below their heading and write them as one text file to ``path``, which must be new."""
+    heading = spark.range(1).select(F.lit(None).cast("bigint").alias("line_no"), header_line(cities).alias("line"))  # nulls come first
+    days = page.current(spark, "day bigint, text string").select(F.col("day").alias("line_no"), F.col("text").alias("line"))
+    write_report(heading.union(days), path)
+
+
 def current_report(spark: SparkSession, report: BatchTable, cities=REPORT_CITIES) -> DataFrame:
     """The live report: per time the row of the latest batch that refreshed it."""
     return report.current(spark, "time bigint, " + ", ".join(f"`{city}` bigint" for city in cities)).select("time", *cities)
