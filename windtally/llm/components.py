@@ -15,17 +15,21 @@ BUSY_SHARE = 1000
 def _centred(links: DataFrame, upward: bool, count: int) -> DataFrame:
     """Links each node's neighbours (only the larger or only the smaller ones) to the least of them and itself.
 
-    Of the ``count`` links, those of busy nodes stay in the tasks that read them, so that no task gets all links of a node.
+    Of the ``count`` links, those of busy nodes learn their centre from a small broadcast and are then dealt out by
+    their other end, so that no task gets all links of a node.
     """
     if upward:
-        links = links.union(links.select("b", "a"))
+        links = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
-    least = least.select("a", F.least("a", "least").alias("centre"), (F.col("links") > count // BUSY_SHARE).alias("busy"))
-    busy = F.broadcast(least.where("busy").select("a", "centre"))
-    others = links.join(busy.select("a"), "a", "left_anti").join(least.where("not busy").select("a", "centre"), "a")
-    moved = links.join(busy, "a").union(others).where(F.col("b") > F.col("a") if upward else F.lit(True))
-    moved = moved.select(F.col("b").alias("a"), F.col("centre").alias("b"))
-    return (moved if upward else moved.union(least.select("a", "centre"))).where("a != b").distinct()
+    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("centre"), "links")
+    busy = least.where(F.col("links") > count // BUSY_SHARE).select(F.col("node").alias("a"), F.col("centre").alias("known"))
+    dealt = links.join(F.broadcast(busy), "a", "left").withColumn("by", F.when(F.col("known").isNull(), F.col("a")).otherwise(F.col("b")))
+    found = dealt.join(least, (F.col("by") == F.col("node")) & F.col("known").isNull(), "left")
+    found = found.select("a", "b", F.coalesce("known", "centre").alias("centre"))
+    if upward:
+        return found.where("b > a and b != centre").select(F.col("b").alias("a"), F.col("centre").alias("b"))
+    ends = F.array(*(F.struct(F.col(end).alias("a"), F.col("centre").alias("b")) for end in ("a", "b")))
+    return found.select(F.inline(ends)).where("a != b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
