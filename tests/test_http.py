@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from windtally.sources.http import post_results
+import time
+
+from windtally.sources.http import IN_FLIGHT, post_results
 
 
 def recording_transport(url):
@@ -58,3 +60,50 @@ def test_job_posts_every_revision_once(spark, small):
     counts = [told.count(), told.where("delivered or error = 'refused'").count()]
     assert counts == [counts[0]] * 2 and told.where("delivered").count() > 0
     assert told.inputFiles()  # stored outcomes: reading them again posts nothing
+
+
+def test_a_host_that_refuses_is_looked_up_once_for_many_posts(monkeypatch):
+    from windtally.sources import http
+
+    lookups, look_up = [], http.socket.getaddrinfo
+
+    def counted(*args, **kwargs):
+        lookups.append(args)
+        return look_up(*args, **kwargs)
+
+    monkeypatch.setattr(http.socket, "getaddrinfo", counted)
+    monkeypatch.setattr(http.time, "monotonic", lambda: 0.0)
+    post = http.http_transport("http://127.0.0.1:1/result")
+    outcomes = [post("{}") for _ in range(50)]
+    assert all(status is None and "refused" in error for status, error in outcomes)
+    assert len(lookups) == 1
+
+
+_running: list[int] = []
+
+
+def crowded_transport(pause_s):
+    """Each post tells, as its error, how many posts of its task were under way."""
+
+    def transport(url):
+        def post(body):
+            _running.append(1)
+            time.sleep(pause_s)
+            told = len(_running)
+            _running.pop()
+            return 200, str(told)
+
+        return post
+
+    return transport
+
+
+def test_connections_take_turns_unless_answers_are_slow(spark):
+    rows = spark.range(400).selectExpr("cast(id as string) city", "id time", "id distance").coalesce(1)
+
+    def most_at_once(pause_s):
+        told = post_results(rows, "http://example.invalid/result", crowded_transport(pause_s))
+        return told.selectExpr("max(cast(error as int))").first()[0]
+
+    assert most_at_once(0.02) == IN_FLIGHT
+    assert most_at_once(0) == 1
