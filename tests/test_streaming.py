@@ -276,3 +276,28 @@ def test_streamed_revisions_are_all_posted(spark, small):
     fired = streams.stream_window_revisions(spark, small)
     assert_same_rows(told.select("city", "time", "pane_index"), fired.select("city", "time", "pane_index"))
     assert told.where("http_status is null").count() == 0 and told.where("delivered").count() > 0
+
+
+def test_a_streamed_firing_is_told_without_its_windows_further_state():
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    from windtally.policy import DEFAULT_POLICY
+    from windtally.streaming import revisions as stage
+
+    def take_up(rows, now, batch_id):
+        schema = StructType.fromDDL(f"{stage._OPEN}, arrival bigint")
+        batch = pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+        told = stage._take_up(iter([batch]), now, batch_id, DEFAULT_POLICY, to_arrow_schema(StructType.fromDDL(stage._TOLD)))
+        return [{k: v for k, v in row.items() if v is not None} for part in told for row in part.to_pylist()]
+
+    first = take_up([{"city": "A", "end": 60_000, "arrival": 1_000, "total": 5}], 20_000, 0)
+    fired = {"kind": "fired", "pane_index": 0, "fired_at": 13_000, "city": "A", "end": 60_000, "total": 5, "opened": 1_000, "since": 0}
+    assert first[0] == fired
+    assert first[1]["kind"] == "open" and first[1]["owes_on_time"] and first[1]["settled"] == 13_000
+    stored = {k: v for k, v in first[1].items() if k != "kind"}
+    later = take_up([stored, {"city": "A", "end": 60_000, "arrival": 30_000, "total": 2}], 70_000, 1)
+    assert [(r.get("fired_at"), r["total"], r["since"]) for r in later] == [(42_000, 7, 0), (60_000, 7, 0), (None, 7, 0)]
+    late = take_up([stored, {"city": "A", "end": 60_000, "arrival": 12_999, "total": 2}], 70_000, 1)
+    assert [r["kind"] for r in late] == ["disordered"]

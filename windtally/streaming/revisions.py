@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass, fields
 from functools import partial
 
 import pyarrow as pa
@@ -47,7 +47,7 @@ _OPEN = (
     "city string, end bigint, total bigint, pending bigint, opened bigint, owes_on_time boolean, fired int,"
     " settled bigint, since bigint"
 )
-# What a fold gives: firings, open windows and windows to fold again.
+# What a fold gives: firings, which leave a window's further state null, open windows and windows to fold again.
 _TOLD = f"kind string, pane_index int, fired_at bigint, {_OPEN}"
 FIRED, OPEN, DISORDERED = "fired", "open", "disordered"
 
@@ -94,16 +94,6 @@ def clock_ticks(spark: SparkSession, behind_s: float = 5.0) -> DataFrame:
     return ticks.select((F.unix_millis("timestamp") - F.lit(int(behind_s * 1000))).alias("arrival"))
 
 
-def _told(windows: list[tuple[str, WindowFold, int, tuple | None]], schema: pa.Schema) -> pa.RecordBatch:
-    rows = []
-    for kind, window, since, firing in windows:
-        row = asdict(window) | {"kind": kind, "since": since, "pane_index": None, "fired_at": None}
-        if firing:
-            _, _, row["pane_index"], row["fired_at"], row["total"], row["opened"] = firing
-        rows.append(tuple(row[field.name] for field in schema))
-    return record_batch(rows, schema)
-
-
 def _take_up(
     batches: Iterator[pa.RecordBatch], now: float, batch_id: int, policy: WindowPolicy, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -111,35 +101,38 @@ def _take_up(
     names = [field.name for field in fields(WindowFold)]
     window, since, disordered, told = None, batch_id, False, []
 
+    def tell_due(by: float) -> None:
+        for city, end, pane_index, fired_at, total, opened in window.due(by):
+            told.append((FIRED, pane_index, fired_at, city, end, total, None, opened, None, None, None, since))
+
     def close() -> None:
         if window is None:
             return
-        if disordered:
-            told.append((DISORDERED, window, since, None))
-            return
-        told.extend((FIRED, window, since, firing) for firing in window.due(now))
-        if window.end + policy.lateness_ms > now:
-            told.append((OPEN, window, since, None))
+        if not disordered:
+            tell_due(now)
+        if disordered or window.end + policy.lateness_ms > now:
+            told.append((DISORDERED if disordered else OPEN, None, None, *(getattr(window, name) for name in names), since))
 
     for batch in batches:
-        for row in batch.to_pylist():
-            if window is None or row["end"] != window.end or row["city"] != window.city:
+        columns = (batch.column(name).to_pylist() for name in ("city", "end", "arrival", "total"))
+        for at, (city, end, arrival, total) in enumerate(zip(*columns)):
+            if window is None or end != window.end or city != window.city:
                 close()
-                window, since, disordered = WindowFold(row["city"], row["end"]), batch_id, False
-            if row["arrival"] is None:
+                window, since, disordered = WindowFold(city, end), batch_id, False
+            if arrival is None:
+                row = batch.slice(at, 1).to_pylist()[0]
                 window, since = WindowFold(**{name: row[name] for name in names}), row["since"]
-            elif window.settled is not None and row["arrival"] < window.settled:
+            elif window.settled is not None and arrival < window.settled:
                 disordered = True
             elif not disordered:
-                told.extend((FIRED, window, since, firing) for firing in window.due(row["arrival"]))
-                window.add(row["arrival"], row["total"], policy)
-        # Firings hold their own values; open windows are told when they are closed.
+                tell_due(arrival)
+                window.add(arrival, total, policy)
         if told:
-            yield _told(told, schema)
+            yield record_batch(told, schema)
             told.clear()
     close()
     if told:
-        yield _told(told, schema)
+        yield record_batch(told, schema)
 
 
 def _fold(instants: DataFrame, stored: DataFrame | None, now: int | None, batch_id: int, policy: WindowPolicy) -> DataFrame:
